@@ -21,7 +21,7 @@ from offerlens.sources.tables import read_campaign, read_portfolio, read_transcr
 
 # Shared CTEs: the flattened log and the offer instance table, one row per
 # (person, offer_id, occurrence), by numbering each event kind per person and offer.
-OFFER_INSTANCES_SQL = """
+OFFER_INSTANCES_CTES = """
 flat AS (
   SELECT person, event, time,
          coalesce(value."offer id", value.offer_id) AS offer_id,
@@ -57,9 +57,9 @@ instances AS (
 )
 """
 
-BUILD_OFFER_INSTANCES_SQL = "WITH " + OFFER_INSTANCES_SQL + "SELECT * FROM instances"
+BUILD_OFFER_INSTANCES_SQL = "WITH " + OFFER_INSTANCES_CTES + "SELECT * FROM instances"
 
-EVENT_OCCURRENCES_SQL = "WITH " + OFFER_INSTANCES_SQL + """
+EVENT_OCCURRENCES_SQL = "WITH " + OFFER_INSTANCES_CTES + """
 SELECT person, offer_id, event,
        CAST(row_number() OVER (PARTITION BY person, offer_id, event ORDER BY time) - 1 AS INTEGER)
          AS occurrence,
@@ -68,14 +68,14 @@ FROM flat
 WHERE event IN ('offer received', 'offer viewed', 'offer completed') AND offer_id IS NOT NULL
 """
 
-FUNNEL_BY_TYPE_SQL = "WITH " + OFFER_INSTANCES_SQL + """
+FUNNEL_BY_TYPE_SQL = "WITH " + OFFER_INSTANCES_CTES + """
 SELECT offer_type, CAST(count(*) AS BIGINT) AS received,
        CAST(sum(viewed_on_time) AS BIGINT) AS viewed,
        CAST(sum(completed_after_viewing) AS BIGINT) AS attributed
 FROM instances WHERE offer_type IS NOT NULL GROUP BY offer_type
 """
 
-FUNNEL_BY_OFFER_SQL = "WITH " + OFFER_INSTANCES_SQL + """,
+FUNNEL_BY_OFFER_SQL = "WITH " + OFFER_INSTANCES_CTES + """,
 per_offer AS (
   SELECT offer_id, count(*) AS received, sum(viewed_on_time) AS viewed,
          sum(completed_after_viewing) AS attributed,
@@ -96,13 +96,13 @@ SELECT p.id AS offer_id, p.offer_type,
 FROM portfolio p LEFT JOIN per_offer o ON o.offer_id = p.id
 """
 
-REWARDS_BY_TYPE_SQL = "WITH " + OFFER_INSTANCES_SQL + """
+REWARDS_BY_TYPE_SQL = "WITH " + OFFER_INSTANCES_CTES + """
 SELECT offer_type, CAST(sum(reward) AS DOUBLE) AS total_reward
 FROM instances WHERE completed_after_viewing = 1 AND offer_type IS NOT NULL
 GROUP BY offer_type
 """
 
-ORPHAN_INSTANCES_SQL = "WITH " + OFFER_INSTANCES_SQL + """,
+ORPHAN_INSTANCES_SQL = "WITH " + OFFER_INSTANCES_CTES + """,
 per_type AS (
   SELECT offer_type, count(*) AS instances,
          count(*) FILTER (WHERE offer_received_time IS NULL) AS orphans,
@@ -125,7 +125,7 @@ SELECT offer_type, CAST(instances AS BIGINT) AS instances, CAST(orphans AS BIGIN
 FROM both_rows
 """
 
-ATTRIBUTION_AUDIT_SQL = "WITH " + OFFER_INSTANCES_SQL + """,
+ATTRIBUTION_AUDIT_SQL = "WITH " + OFFER_INSTANCES_CTES + """,
 per_type AS (
   SELECT offer_type, count(*) AS recorded, sum(completed_after_viewing) AS attributed
   FROM instances WHERE completed_binary = 1 GROUP BY offer_type
@@ -139,7 +139,7 @@ SELECT offer_type, CAST(recorded AS BIGINT) AS recorded, CAST(attributed AS BIGI
 FROM both_rows
 """
 
-REWARD_WASTE_SQL = "WITH " + OFFER_INSTANCES_SQL + """,
+REWARD_WASTE_SQL = "WITH " + OFFER_INSTANCES_CTES + """,
 paid AS (
   SELECT p.offer_type, CAST(coalesce(sum(CAST(f.rewarded AS DECIMAL(18,2))), 0) AS DOUBLE) AS paid
   FROM flat f LEFT JOIN portfolio p ON f.offer_id = p.id
@@ -161,7 +161,7 @@ SELECT offer_type, paid, attributed, paid - attributed AS wasted,
 FROM both_rows
 """
 
-WASTED_REWARD_AUDIT_SQL = "WITH " + OFFER_INSTANCES_SQL + """,
+WASTED_REWARD_AUDIT_SQL = "WITH " + OFFER_INSTANCES_CTES + """,
 paid AS (
   SELECT p.offer_type, CAST(coalesce(sum(CAST(f.rewarded AS DECIMAL(18,2))), 0) AS DOUBLE) AS paid
   FROM flat f LEFT JOIN portfolio p ON f.offer_id = p.id
