@@ -66,3 +66,17 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this call, beneath :func:`work_root`."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` by a reliable checkpoint in the shared folder, then cache it.
+
+    Used before iterative steps (model fits, k-means refinement), so that a
+    lost executor re-reads checkpoint files instead of recomputing the inputs.
+    """
+    from pyspark import StorageLevel
+
+    work_root(df.sparkSession)
+    saved = df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    saved.count()
+    return saved
