@@ -292,3 +292,14 @@ def wasted_reward_audit(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_sends(spark: SparkSession, folder: str) -> DataFrame:
     """Offer sends split by whether the person received that offer once or repeatedly."""
     return C.repeat_sends(read_transcript(spark, folder))
+
+
+def offer_instance_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The compact instance table: runs of identical instances with their count and flags.
+
+    Each row stands for ``instances`` consecutive occurrences of one (person,
+    offer) that share stage times, expiry and flags; expanding every row gives
+    the offer instance table. Its size is bounded by distinct event hours per
+    pair, not by the number of events.
+    """
+    return attributed_runs(spark, folder)
