@@ -53,15 +53,18 @@ class Components:
         return max(1, m)
 
     def project(self, points: DataFrame, m: int, col: str = "x") -> DataFrame:
-        """Scores on components 1..m of the centred points."""
-        x = F.col(col)
-        d = len(self.mean)
-        centred = [x[i] - F.lit(self.mean[i]) for i in range(d)]
-        scores = []
-        for v in self.loadings[:m]:
-            terms = [c * F.lit(w) for c, w in zip(centred, v) if w != 0.0]
-            scores.append(sum(terms[1:], terms[0]) if terms else F.lit(0.0))
-        return points.withColumn(col, F.array(*scores))
+        """Scores on components 1..m of the centred points.
+
+        Each score is one array dot product, so the expression stays compact
+        however many features and components there are.
+        """
+        mean = F.array(*[F.lit(float(v)) for v in self.mean])
+        centred = points.withColumn(col, F.zip_with(F.col(col), mean, lambda a, b: a - b))
+        scores = [F.aggregate(F.zip_with(F.col(col), F.array(*[F.lit(float(w)) for w in v]),
+                                         lambda a, b: a * b),
+                              F.lit(0.0), lambda acc, t: acc + t)
+                  for v in self.loadings[:m]]
+        return centred.withColumn(col, F.array(*scores))
 
     def reconstruct(self, scores: Sequence[float]) -> list[float]:
         """Back from component scores to the (scaled) feature space."""
