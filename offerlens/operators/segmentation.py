@@ -210,64 +210,69 @@ def segment_inertia(points: DataFrame, segments: DataFrame, d: int) -> DataFrame
 # Silhouette
 # ---------------------------------------------------------------------------
 
-def _block_distances(k_segments: int):
+def _block_distances(k_segments: int, n_labelings: int):
     import pandas as pd
 
+    empty = {"person": pd.Series([], dtype="object"), "which": pd.Series([], dtype="int32"),
+             "segments": pd.Series([], dtype="int32"), "seg": pd.Series([], dtype="int32"),
+             "dsum": pd.Series([], dtype="float64"), "cnt": pd.Series([], dtype="int64")}
+
     def run(probes: pd.DataFrame, pts: pd.DataFrame) -> pd.DataFrame:
         if probes.empty or pts.empty:
-            return pd.DataFrame({"person": pd.Series([], dtype="object"),
-                                 "segments": pd.Series([], dtype="int32"),
-                                 "seg": pd.Series([], dtype="int32"),
-                                 "dsum": pd.Series([], dtype="float64"),
-                                 "cnt": pd.Series([], dtype="int64")})
+            return pd.DataFrame(empty)
         a = np.stack(probes["x"].to_numpy()).astype("float64")
         b = np.stack(pts["x"].to_numpy()).astype("float64")
         d2 = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * (a @ b.T)
         dist = np.sqrt(np.maximum(d2, 0.0))
-        seg = pts["segments"].to_numpy()
-        onehot = np.zeros((len(b), k_segments))
-        onehot[np.arange(len(b)), seg] = 1.0
-        sums = dist @ onehot
-        counts = onehot.sum(0)
-        present = np.nonzero(counts)[0]
-        n = len(a)
-        return pd.DataFrame({
-            "person": np.repeat(probes["person"].to_numpy(), len(present)),
-            "segments": np.repeat(probes["segments"].to_numpy(), len(present)),
-            "seg": np.tile(present, n).astype("int32"),
-            "dsum": sums[:, present].reshape(-1),
-            "cnt": np.tile(counts[present], n).astype("int64"),
-        })
+        probe_labels = np.stack(probes["labels"].to_numpy())
+        point_labels = np.stack(pts["labels"].to_numpy())
+        frames = []
+        for j in range(n_labelings):
+            onehot = np.zeros((len(b), k_segments))
+            onehot[np.arange(len(b)), point_labels[:, j]] = 1.0
+            sums = dist @ onehot
+            counts = onehot.sum(0)
+            present = np.nonzero(counts)[0]
+            n = len(a)
+            frames.append(pd.DataFrame({
+                "person": np.repeat(probes["person"].to_numpy(), len(present)),
+                "which": np.full(n * len(present), j, dtype="int32"),
+                "segments": np.repeat(probe_labels[:, j], len(present)).astype("int32"),
+                "seg": np.tile(present, n).astype("int32"),
+                "dsum": sums[:, present].reshape(-1),
+                "cnt": np.tile(counts[present], n).astype("int64"),
+            }))
+        return pd.concat(frames, ignore_index=True)
     return run
 
 
-def silhouette_scores(points: DataFrame, probes: DataFrame, block_rows: int = BLOCK_ROWS
-                      ) -> DataFrame:
-    """Silhouette of each probe, scored against every point.
+def silhouette_scores_many(points: DataFrame, probes: DataFrame, n_labelings: int,
+                           block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Silhouettes of each probe under several labelings of the same points at once.
 
-    ``points`` and ``probes`` are (person, segments, x). The result has one row
-    per probe: (person, segments, s). a is the mean distance to the other
-    members of its own segment, b the smallest mean distance to another
-    segment; s = (b - a) / max(a, b), and 0 for a point alone in its segment.
+    ``points`` and ``probes`` are (person, labels array<int>, x); labeling j is
+    ``labels[j]``. Every distance block is computed once and reduced for all
+    labelings. Returns (person, which, segments, s).
     """
     n_points = points.count()
     n_probes = probes.count()
-    k = (points.agg(F.max("segments")).first()[0] or 0) + 1
+    k = (points.agg(F.max(F.array_max("labels"))).first()[0] or 0) + 1
     nb = max(1, math.ceil(n_points / block_rows))
     npb = max(1, math.ceil(n_probes / block_rows))
-    left = probes.select("person", "segments", "x",
+    left = probes.select("person", "labels", "x",
                          F.pmod(F.xxhash64("person"), F.lit(npb)).alias("pb"),
                          F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("b"))
-    right = points.select("person", "segments", "x",
+    right = points.select("person", "labels", "x",
                           F.pmod(F.xxhash64("person"), F.lit(nb)).alias("b"),
                           F.explode(F.sequence(F.lit(0), F.lit(npb - 1))).alias("pb"))
     sums = (left.groupBy("pb", "b").cogroup(right.groupBy("pb", "b"))
-            .applyInPandas(_block_distances(k),
-                           "person string, segments int, seg int, dsum double, cnt long"))
-    per_seg = sums.groupBy("person", "segments", "seg").agg(
+            .applyInPandas(_block_distances(k, n_labelings),
+                           "person string, which int, segments int, seg int, dsum double, "
+                           "cnt long"))
+    per_seg = sums.groupBy("person", "which", "segments", "seg").agg(
         F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     own = F.col("seg") == F.col("segments")
-    per_probe = per_seg.groupBy("person", "segments").agg(
+    per_probe = per_seg.groupBy("person", "which", "segments").agg(
         F.max(F.when(own, F.col("dsum"))).alias("own_sum"),
         F.max(F.when(own, F.col("cnt"))).alias("own_cnt"),
         F.min(F.when(~own, F.col("dsum") / F.col("cnt"))).alias("b"))
@@ -276,7 +281,23 @@ def silhouette_scores(points: DataFrame, probes: DataFrame, block_rows: int = BL
     s = (F.when((F.col("own_cnt") <= 1) | b.isNull(), F.lit(0.0))
          .when(F.greatest(a, b) == 0, F.lit(0.0))
          .otherwise((b - a) / F.greatest(a, b)))
-    return per_probe.select("person", "segments", s.alias("s"))
+    return per_probe.select("person", "which", "segments", s.alias("s"))
+
+
+def silhouette_scores(points: DataFrame, probes: DataFrame, block_rows: int = BLOCK_ROWS
+                      ) -> DataFrame:
+    """Silhouette of each probe, scored against every point.
+
+    ``points`` and ``probes`` are (person, segments, x). The result has one row
+    per probe: (person, segments, s). a is the mean distance to the other
+    members of its own segment, b the smallest mean distance to another
+    segment; s = (b - a) / max(a, b), and 0 for a point alone in its segment.
+    """
+    def one(df: DataFrame) -> DataFrame:
+        return df.select("person", F.array(F.col("segments")).alias("labels"), "x")
+
+    return silhouette_scores_many(one(points), one(probes), 1, block_rows) \
+        .select("person", "segments", "s")
 
 
 def silhouette_by_segment(points: DataFrame) -> DataFrame:

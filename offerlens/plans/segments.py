@@ -226,14 +226,15 @@ def elbow_sweep(spark: SparkSession, folder: str, ks=ELBOW_KS) -> DataFrame:
     kept = comps.kept()
     pts = materialize(comps.project(scaled, kept))
     distinct = pts.select("x").distinct().count()
+    fits = [(int(k), S.fit_kmeans(pts, k, kept, n_init=1)) for k in ks if k <= distinct]
+    labels = F.array(*[S.nearest("x", c.centres).getField("j") for _, c in fits])
+    labelled = materialize(pts.select("person", "x", labels.alias("labels")))
+    sil = {r["which"]: r["s"] for r in
+           S.silhouette_scores_many(labelled, labelled, len(fits))
+           .groupBy("which").agg(F.avg("s").alias("s")).collect()}
     rows = []
-    for k in ks:
-        if k > distinct:
-            continue
-        cents = S.fit_kmeans(pts, k, kept, n_init=1)
-        assigned = materialize(cents.transform(pts))
-        sil = S.silhouette_scores(assigned, assigned).agg(F.avg("s")).first()[0]
-        rows.append((int(k), float(S.inertia_total(assigned)), float(sil or 0.0)))
+    for j, (k, cents) in enumerate(fits):
+        rows.append((k, float(S.inertia_total(cents.transform(pts))), float(sil.get(j) or 0.0)))
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 
 
