@@ -47,5 +47,5 @@ def test_job_matches_sql_odd(spark, module, name):
                      getattr(mod, name.upper() + "_SQL"))
 
 
-def test_every_oracle_job_is_covered():
+def test_every_sql_statement_is_checked():
     assert len(PAIRS) >= 49
