@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import scale_dir
+from spark_helpers import scale_dir
 from offerlens.plans import attribution as P
 from offerlens.plans import customers as C
 

@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, scale_dir
+from spark_helpers import assert_same_rows, duck_for, scale_dir
 
 MODULES = ["attribution", "customers", "profiling", "segments"]
 

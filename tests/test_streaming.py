@@ -1,6 +1,6 @@
 """Streaming jobs end in the same tables as their batch counterparts."""
 
-from conftest import assert_same_rows, duck_for, scale_dir
+from spark_helpers import assert_same_rows, duck_for, scale_dir
 from offerlens.plans import attribution as PA
 from offerlens.plans import customers as PC
 from offerlens.plans import late_events as LE
