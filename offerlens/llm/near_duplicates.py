@@ -29,6 +29,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
+#: Keys of kept documents are broadcast up to this many rows, about 50 MB.
+MOST_BROADCAST = 500_000
 _BLOCK_WORDS, _BLOCK_DOCS = 1_000_000, 4096
 _ID_BITS = np.uint64(52)
 
@@ -210,13 +212,21 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     kept = T.stored(near_duplicate_groups(documents).where("kept and node is not null")
                     .select(F.col("doc_id").alias("_i"), F.col("node").alias("_n"),
                             F.col("copies").alias("_c")), "kept_documents")
-    text = documents["text"]
-    found = documents.join(kept, documents["doc_id"].eqNullSafe(kept["_i"])
-                           & (_node(text) == kept["_n"]), "inner")
-    once = found.where("_c = 1")
-    repeated = found.where("_c > 1").dropDuplicates(["_i", "_n"])
-    return (once.unionByName(repeated).select(documents.columns)
-            .unionByName(documents.where(text.isNull())))
+    text, rows = documents["text"], kept.count()
+
+    def matching(keys: DataFrame) -> DataFrame:
+        keys = T.bounded_broadcast(keys, rows, MOST_BROADCAST)
+        return documents.join(keys, documents["doc_id"].eqNullSafe(keys["_i"])
+                              & (_node(text) == keys["_n"]))
+
+    parts = [matching(kept.where("_c = 1"))]
+    repeated = kept.where("_c > 1")
+    if not repeated.isEmpty():
+        parts.append(matching(repeated).dropDuplicates(["_i", "_n"]))
+    out = documents.where(text.isNull())
+    for part in parts:
+        out = out.unionByName(part.select(documents.columns))
+    return out
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

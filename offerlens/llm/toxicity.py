@@ -47,13 +47,14 @@ def _buckets(text: Column) -> Column:
         F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
 
 
-def _sample(documents: DataFrame, most: int) -> list[np.ndarray]:
-    """The word buckets of up to ``most`` documents, picked by a hash of the text."""
-    picked = (documents.select("text").orderBy(F.xxhash64("text")).limit(most)
-              .select(_buckets(F.col("text")).alias("words")).toArrow().column("words"))
-    return [np.asarray(x, np.int64) for chunk in picked.chunks
+def _sample(documents: DataFrame, ids: DataFrame, most: int) -> list[np.ndarray]:
+    """The word buckets of up to ``most`` documents among ``ids``, picked by a hash of the id."""
+    picked = ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    rows = documents.join(F.broadcast(picked), "doc_id", "left_semi").select(
+        _buckets(F.col("text")).alias("words")).toArrow().column("words")
+    return [np.asarray(x, np.int64) for chunk in rows.chunks if len(chunk)
             for x in np.split(chunk.flatten().to_numpy(),
-                              np.cumsum(chunk.value_lengths().to_numpy())[:-1])] if picked else []
+                              np.cumsum(chunk.value_lengths().to_numpy())[:-1])]
 
 
 def _telling(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
@@ -122,9 +123,11 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column) -> ToxicityModel
     known = labels.where(learn & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
-    toxic = texts.join(known.where("toxic = 1"), "doc_id", "left_semi")
-    unlabelled = texts.join(labels.select("doc_id"), "doc_id", "left_anti")
-    return fit_pu(_sample(toxic, MOST_TOXIC), _sample(unlabelled, MOST_UNLABELLED), prior)
+    ids = texts.select("doc_id")
+    toxic = ids.join(known.where("toxic = 1"), "doc_id", "left_semi")
+    unlabelled = ids.join(labels.select("doc_id"), "doc_id", "left_anti")
+    return fit_pu(_sample(texts, toxic, MOST_TOXIC),
+                  _sample(texts, unlabelled, MOST_UNLABELLED), prior)
 
 
 def _scorer(model: ToxicityModel) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
