@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,25 +78,3 @@ def person_timeline(transcript: DataFrame, person: str, offer_id: str | None = N
         events = events.where((F.col("offer_id") == F.lit(offer_id))
                               & (F.col("event") != F.lit(X.TRANSACTION)))
     return events.select("time", "event", "offer_id", "amount", "rewarded").orderBy("time")
-
-
-def one_hot(df: DataFrame, column: str, vocabulary: Sequence[str],
-            prefix: str | None = None) -> list[Column]:
-    """One 0/1 column per vocabulary value, all kept; a null matches nothing."""
-    name = prefix or column
-    return [X.flag(F.col(column).eqNullSafe(F.lit(v))).cast("double").alias(f"{name}_{v}")
-            for v in vocabulary]
-
-
-def zero_fill(df: DataFrame, keep: Iterable[str] = ("age", "income", "gender")) -> DataFrame:
-    """Fill missing numeric measures with 0, sparing the listed columns."""
-    spared = set(keep)
-    cols = [f.name for f in df.schema.fields
-            if f.name not in spared and f.dataType.typeName() in
-            ("long", "integer", "double", "decimal", "short", "float")]
-    return df.fillna(0, subset=cols)
-
-
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Keep only rows with no missing value in any column."""
-    return df.dropna(how="any")

@@ -42,6 +42,12 @@ def parse_late_lines(lines: DataFrame) -> DataFrame:
     trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     parsed = lines.select("file_name", "line_no", "landed_at", "line",
                           F.try_parse_json(trimmed).alias("_v"))
+    # A parser may stop after the first value, so the line must also stand alone in an array and an object.
+    in_array = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), trimmed, F.lit("}")))
+    alone = (in_array.isNotNull() & in_object.isNotNull()
+             & F.variant_get(in_array, "$[1]", "variant").isNull())
+    parsed = parsed.withColumn("_v", F.when(alone, F.col("_v")))
     v = F.col("_v")
     person_t, event_t, time_t = _type(v, "$.person"), _type(v, "$.event"), _type(v, "$.time")
     person = F.variant_get(v, "$.person", "string")

@@ -136,7 +136,8 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
     bucket = F.when(F.col("w") > 0, F.least(F.greatest(
         F.floor((F.col("value") - F.col("lo")) / F.col("w")), F.lit(0)), F.lit(bins - 1))) \
         .otherwise(F.lit(0)).cast("int")
-    counted = (long.join(bounds.select("column_name", "lo", width.alias("w")), "column_name")
+    counted = (long.join(F.broadcast(bounds.select("column_name", "lo", width.alias("w"))),
+                         "column_name")
                .groupBy("column_name", bucket.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
     grid = bounds.select("column_name", "lo", width.alias("w"),
                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

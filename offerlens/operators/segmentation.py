@@ -142,20 +142,20 @@ class Centroids:
         return assign(points, self.centres, col)
 
 
-def refine_to_fixed_point(points: DataFrame, centres: list[list[float]], d: int,
-                          max_steps: int = 100) -> list[list[float]]:
+def refine_to_fixed_point(points: DataFrame, centres: list[list[float]], d: int
+                          ) -> list[list[float]]:
     """Lloyd steps until every point is nearest its own segment's mean.
 
     An empty segment keeps its previous centre. Stops when the means no longer
-    move, at which point the assignment is a fixed point.
+    move, at which point the assignment is a fixed point. Each step lowers the
+    summed distances and there are finitely many assignments, so it always stops.
     """
-    for _ in range(max_steps):
+    while True:
         means = segment_means(assign(points, centres), d)
         new = [means[j][1] if j in means else centres[j] for j in range(len(centres))]
         if all(np.allclose(a, b, rtol=0, atol=1e-12) for a, b in zip(new, centres)):
             return new
         centres = new
-    return centres
 
 
 def fit_kmeans(points: DataFrame, k: int, d: int, seed: int = 120, n_init: int = 3,
@@ -201,7 +201,7 @@ def segment_inertia(points: DataFrame, segments: DataFrame, d: int) -> DataFrame
     sq = sum(((F.col("x")[i] - F.col("mu")[i]) * (F.col("x")[i] - F.col("mu")[i])
               for i in range(1, d)),
              (F.col("x")[0] - F.col("mu")[0]) * (F.col("x")[0] - F.col("mu")[0])) if d else F.lit(0.0)
-    return (tagged.join(means.select("segments", "mu", "members"), "segments")
+    return (tagged.join(F.broadcast(means.select("segments", "mu", "members")), "segments")
             .groupBy("segments").agg(F.first("members").alias("members"),
                                      F.sum(sq).alias("inertia")))
 

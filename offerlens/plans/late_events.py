@@ -30,11 +30,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
     Returns the event table. Rerunning with the same lines adds nothing.
     """
     parsed = L.parse_late_lines(L.unique_lines(lines))
-    versioned.append_new(spark, f"{out_dir}/{LATE_EVENTS}", L.valid_events(parsed),
-                         ["file_name", "line_no"])
+    events = L.valid_events(parsed)
+    versioned.append_new(spark, f"{out_dir}/{LATE_EVENTS}", events, ["file_name", "line_no"])
     versioned.append_new(spark, f"{out_dir}/{QUARANTINE}", L.quarantined(parsed),
                          ["file_name", "line_no"])
-    return spark.read.parquet(f"{out_dir}/{LATE_EVENTS}")
+    return spark.read.schema(events.schema).parquet(f"{out_dir}/{LATE_EVENTS}")
 
 
 def ingest_late_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -43,9 +43,9 @@ def ingest_late_events(spark: SparkSession, folder: str, out_dir: str | None = N
     return ingest_lines(spark, read_late_lines(spark, folder), base).select(*L.LATE_EVENT_COLUMNS)
 
 
-def _late_flat(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = L.parse_late_lines(L.unique_lines(read_late_lines(spark, folder)))
-    return L.as_flat_events(L.valid_events(parsed))
+def _late_flat(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    """Ingest the landed lines beneath ``base``, invalid ones to the quarantine, as flat events."""
+    return L.as_flat_events(ingest_lines(spark, read_late_lines(spark, folder), base))
 
 
 def refresh_instances(spark: SparkSession, table: str, log: DataFrame, late: DataFrame,
@@ -73,7 +73,7 @@ def refresh_instances_with_late_events(spark: SparkSession, folder: str,
     if not versioned.versions(spark, table):
         versioned.write_next(A.expand_instances(A.attributed_runs_from_events(log, c.portfolio)),
                              table)
-    return refresh_instances(spark, table, log, _late_flat(spark, folder), c.portfolio)
+    return refresh_instances(spark, table, log, _late_flat(spark, folder, base), c.portfolio)
 
 
 def refresh_features(spark: SparkSession, table: str, log: DataFrame, late: DataFrame,
@@ -98,6 +98,6 @@ def refresh_customer_features_with_late_events(spark: SparkSession, folder: str,
     if not versioned.versions(spark, table):
         runs = A.attributed_runs_from_events(log, c.portfolio)
         versioned.write_next(U.build_customer_features(c.profiles, runs, log), table)
-    out = refresh_features(spark, table, log, _late_flat(spark, folder), c.profiles, c.portfolio)
+    out = refresh_features(spark, table, log, _late_flat(spark, folder, base), c.profiles, c.portfolio)
     return out.select("person", "total_amount", "transactions_num", "offers_received",
                       "offers_viewed", "offers_completed", "total_rewarded")

@@ -142,8 +142,6 @@ FROM grid g LEFT JOIN counted c USING (column_name, bin)
 
 FEATURE_HISTOGRAMS_SQL = "WITH " + CUSTOMER_FEATURES_CTES + _histogram_sql()
 
-PEOPLE_COLUMNS = ["id"]
-
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys occurring more than once in each table's natural key."""

@@ -216,7 +216,7 @@ def sampled_silhouette(spark: SparkSession, folder: str, probes: int = 10000) ->
     return S.sampled_silhouette(materialize(_rule_points(prep)), probes)
 
 
-def elbow_sweep(spark: SparkSession, folder: str, ks=ELBOW_KS) -> DataFrame:
+def elbow_sweep(spark: SparkSession, folder: str, ks=ELBOW_KS, starts: int = 1) -> DataFrame:
     """Inertia and exact Euclidean silhouette of k-means on the projected points, per k."""
     prep = prepare(spark, folder)
     names = prep.encoder.names
@@ -225,8 +225,10 @@ def elbow_sweep(spark: SparkSession, folder: str, ks=ELBOW_KS) -> DataFrame:
     comps = S.fit_components(scaled, len(names))
     kept = comps.kept()
     pts = materialize(comps.project(scaled, kept))
-    distinct = pts.select("x").distinct().count()
-    fits = [(int(k), S.fit_kmeans(pts, k, kept, n_init=1)) for k in ks if k <= distinct]
+    fits = [(int(k), S.fit_kmeans(pts, k, kept, n_init=starts)) for k in ks]
+    for k, fit in fits:
+        if len(fit.centres) < k:
+            raise ValueError(f"there are fewer than {k} distinct points to cluster")
     labels = F.array(*[S.nearest("x", c.centres).getField("j") for _, c in fits])
     labelled = materialize(pts.select("person", "x", labels.alias("labels")))
     sil = {r["which"]: r["s"] for r in
@@ -285,7 +287,7 @@ def round_half_even(v: float | None) -> float | None:
 
 def compare_segmentation_variants(spark: SparkSession, folder: str, k: int = SEGMENTS
                                   ) -> DataFrame:
-    """Segment sizes, inertia and sampled silhouette of six configurations at k = 3."""
+    """Segment sizes, inertia and exact silhouette of six configurations at k = 3."""
     full = prepare(spark, folder)
     reduced = prepare(spark, folder, REDUCED_FEATURES)
     configs = [("standard", True, full), ("standard", False, full),
@@ -295,7 +297,7 @@ def compare_segmentation_variants(spark: SparkSession, folder: str, k: int = SEG
     for scaler, use_pca, prep in configs:
         model, pts = fit_segmentation(prep, k, scaler, use_pca, n_init=1)
         assigned = materialize(model.centroids.transform(pts))
-        sil = S.sampled_silhouette(assigned).first()["silhouette"]
+        sil = S.silhouette_by_segment(assigned).where("segments is null").first()["silhouette"]
         subset = "all" if prep is full else "reduced"
         name = f"{scaler}-{'components' if use_pca else 'raw'}-{subset}"
         rows.append((name, scaler, use_pca, len(prep.encoder.names), model.kept,

@@ -22,18 +22,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def versions(spark: SparkSession, base: str) -> list[int]:
+def _all_versions(spark: SparkSession, base: str) -> dict[int, bool]:
+    """Every snapshot folder's number, and whether its write was completed."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            child = status.getPath()
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+        return {}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return {int(s.getPath().getName()[2:]): fs.exists(path(s.getPath(), "_SUCCESS"))
+            for s in fs.listStatus(p)
+            if s.isDirectory() and s.getPath().getName().startswith("v=")}
+
+
+def versions(spark: SparkSession, base: str) -> list[int]:
+    """The numbers of the complete snapshots, ascending."""
+    return sorted(n for n, complete in _all_versions(spark, base).items() if complete)
 
 
 def read_latest(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
@@ -45,9 +47,11 @@ def read_latest(spark: SparkSession, base: str, schema: T.StructType) -> DataFra
 
 
 def write_next(df: DataFrame, base: str) -> int:
-    """Write ``df`` as the next snapshot and return its number."""
-    found = versions(df.sparkSession, base)
-    n = (found[-1] + 1) if found else 1
+    """Write ``df`` as the next snapshot and return its number.
+
+    The number of a snapshot whose write was cut off is never used again.
+    """
+    n = max(_all_versions(df.sparkSession, base), default=0) + 1
     df.write.mode("errorifexists").parquet(f"{base}/v={n}")
     return n
 
@@ -67,11 +71,11 @@ def upsert(spark: SparkSession, base: str, schema: T.StructType, changed: DataFr
 def append_new(spark: SparkSession, base: str, rows: DataFrame, key: Sequence[str]) -> None:
     """Append to a plain Parquet table only the rows whose key it does not hold yet.
 
-    A rerun with the same input appends nothing.
+    A rerun with the same input appends nothing, also after an append that was cut off.
     """
     fs, p = _fs(spark, base)
     if fs.exists(p):
-        existing = spark.read.parquet(base).select(*key)
+        existing = spark.read.schema(rows.schema).parquet(base).select(*key)
         new = rows.join(existing, list(key), "left_anti")
     else:
         new = rows

@@ -148,4 +148,6 @@ def stream_ingest_late_events(spark: SparkSession, folder: str, out_dir: str | N
                              ["file_name", "line_no"])
 
     _run(lines.writeStream.foreachBatch(step), f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/late_events").select(*L.LATE_EVENT_COLUMNS)
+    schema = L.valid_events(L.parse_late_lines(
+        spark.createDataFrame([], schemas.LATE_LINES))).schema
+    return spark.read.schema(schema).parquet(f"{base}/late_events")

@@ -4,9 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from offerlens.operators import late_events as L
 from offerlens.plans import late_events as P
-from offerlens.sources import schemas
+from offerlens.sources import schemas, versioned
+from spark_helpers import scale_dir
 
 STAMP = dt.datetime(2026, 4, 10, 6, 0, 0)
 
@@ -50,6 +53,32 @@ def test_validation_reasons(spark):
                        13: "bad_person"}
 
 
+@pytest.mark.parametrize("tail", [" xyz", "{}", ",", ", 1", "]", "}", " null"])
+def test_text_after_the_object_is_rejected(spark, tail):
+    line = '{"person": "p1", "event": "transaction", "time": 5, "value": {"amount": 2.5}}' + tail
+    rows = spark.createDataFrame([("f", 1, STAMP, line)], schemas.LATE_LINES)
+    assert L.parse_late_lines(rows).first().reason == "not_json"
+
+
+def test_interrupted_writes_do_not_block_a_restart(spark):
+    out = tempfile.mkdtemp(prefix="restart-")
+    os.makedirs(os.path.join(out, "t", "v=1"))
+    rows = spark.range(3)
+    assert versioned.versions(spark, f"{out}/t") == []
+    assert versioned.write_next(rows, f"{out}/t") == 2
+    assert versioned.read_latest(spark, f"{out}/t", rows.schema).count() == 3
+    os.makedirs(os.path.join(out, "log", "_temporary"))
+    for _ in range(2):
+        versioned.append_new(spark, f"{out}/log", rows, ["id"])
+    assert spark.read.parquet(f"{out}/log").count() == 3
+
+
+def test_refresh_quarantines_invalid_lines(spark):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    P.refresh_instances_with_late_events(spark, scale_dir("sf0.001"), out)
+    assert spark.read.parquet(os.path.join(out, P.QUARANTINE)).count() > 0
+
+
 def test_ingest_is_idempotent(spark):
     out = tempfile.mkdtemp(prefix="ingest-")
     first = P.ingest_lines(spark, _lines(spark), out).count()
