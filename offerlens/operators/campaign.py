@@ -71,6 +71,24 @@ def funnel_by_offer(runs: DataFrame, portfolio: DataFrame) -> DataFrame:
     )
 
 
+def response_by_channel(runs: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Per delivery channel of the catalog: funnel counts and unrounded rates in percent.
+
+    An instance counts once for each distinct channel of its offer; channels that
+    no instance used are listed with zeros.
+    """
+    counts = ["received", "viewed", "attributed"]
+    channels = portfolio.select(F.col("id").alias("offer_id"),
+                                F.explode(F.array_distinct("channels")).alias("channel")) \
+        .where(F.col("channel").isNotNull())
+    per_channel = (channels.join(funnel_by_offer(runs, portfolio), "offer_id")
+                   .groupBy("channel").agg(*[F.sum(c).alias(c) for c in counts]))
+    rate = lambda part, whole: F.when(F.col(whole) > 0, F.lit(100.0) * F.col(part) / F.col(whole)) \
+        .otherwise(0.0)
+    return per_channel.select("channel", *counts, rate("viewed", "received").alias("response_rate"),
+                              rate("attributed", "viewed").alias("conversion_rate"))
+
+
 def rewards_by_type(runs: DataFrame) -> DataFrame:
     """Catalog reward earned on attributed instances, per offer type that has any."""
     return (runs.where((F.col("completed_after_viewing") == 1) & F.col("offer_type").isNotNull())

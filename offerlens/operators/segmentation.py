@@ -147,13 +147,13 @@ def refine_to_fixed_point(points: DataFrame, centres: list[list[float]], d: int
     """Lloyd steps until every point is nearest its own segment's mean.
 
     An empty segment keeps its previous centre. Stops when the means no longer
-    move, at which point the assignment is a fixed point. Each step lowers the
+    move, but for the rounding of sums in another order, at which point the assignment is a fixed point. Each step lowers the
     summed distances and there are finitely many assignments, so it always stops.
     """
     while True:
         means = segment_means(assign(points, centres), d)
         new = [means[j][1] if j in means else centres[j] for j in range(len(centres))]
-        if all(np.allclose(a, b, rtol=0, atol=1e-12) for a, b in zip(new, centres)):
+        if all(np.allclose(a, b, rtol=1e-9, atol=1e-9) for a, b in zip(new, centres)):
             return new
         centres = new
 

@@ -96,6 +96,24 @@ SELECT p.id AS offer_id, p.offer_type,
 FROM portfolio p LEFT JOIN per_offer o ON o.offer_id = p.id
 """
 
+OFFER_RESPONSE_BY_CHANNEL_SQL = "WITH " + OFFER_INSTANCES_CTES + """,
+channels AS (
+  SELECT DISTINCT id AS offer_id, channel
+  FROM (SELECT id, unnest(channels) AS channel FROM portfolio) WHERE channel IS NOT NULL
+), counts AS (
+  SELECT channel, count(i.offer_id) AS received, coalesce(sum(viewed_on_time), 0) AS viewed,
+         coalesce(sum(completed_after_viewing), 0) AS attributed
+  FROM channels c LEFT JOIN instances i ON i.offer_id = c.offer_id GROUP BY channel
+)
+SELECT channel, CAST(received AS BIGINT) AS received, CAST(viewed AS BIGINT) AS viewed,
+       CAST(attributed AS BIGINT) AS attributed,
+       CASE WHEN received = 0 THEN 0.0 ELSE CAST(100.0 * viewed / received AS DOUBLE) END
+         AS response_rate,
+       CASE WHEN viewed = 0 THEN 0.0 ELSE CAST(100.0 * attributed / viewed AS DOUBLE) END
+         AS conversion_rate
+FROM counts
+"""
+
 REWARDS_BY_TYPE_SQL = "WITH " + OFFER_INSTANCES_CTES + """
 SELECT offer_type, CAST(sum(reward) AS DOUBLE) AS total_reward
 FROM instances WHERE completed_after_viewing = 1 AND offer_type IS NOT NULL
@@ -260,6 +278,11 @@ def funnel_by_offer(spark: SparkSession, folder: str) -> DataFrame:
     return C.funnel_by_offer(attributed_runs(spark, folder), read_portfolio(spark, folder))
 
 
+def offer_response_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare delivery channels: offers sent, viewed on time and completed because of it."""
+    return C.response_by_channel(attributed_runs(spark, folder), read_portfolio(spark, folder))
+
+
 def rewards_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog reward earned on attributed completions, per offer type."""
     return C.rewards_by_type(attributed_runs(spark, folder))
