@@ -8,9 +8,11 @@ sketches agree in a slot with a probability equal to the documents' probability
 Jaccard similarity.
 
 Equal texts collapse into one before anything is compared. Texts that agree in a
-band of slots are compared exactly, but only with the smallest and the largest
-text of their bucket, so that work grows with the members of a bucket and not
-with its pairs. Links that pass merge into groups.
+band of slots share a bucket and are compared exactly, each with the bucket's most
+central texts: those that share buckets with the most others. Edited copies of one
+text may differ too much from each other, but the text that they stem from is
+central to them all. So work grows with the members of a bucket and not with its
+pairs. Links that pass merge into groups.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
+#: A bucket's texts are dealt into so many parts, and each part's most central text is compared with the whole bucket.
+CENTRES = 4
 #: Keys of kept documents are broadcast up to this many rows, about 50 MB.
 MOST_BROADCAST = 500_000
 _BLOCK_WORDS, _BLOCK_DOCS = 1_000_000, 4096
@@ -164,11 +168,14 @@ def near_duplicate_links(documents: DataFrame) -> DataFrame:
              .groupBy("node").agg(F.first("bands").alias("bands"))
              .select("node", F.explode("bands").alias("band")))
     bands = T.stored(bands, "bands")
-    ends = (bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-            .where(F.col("low") != F.col("high")))
-    pairs = (bands.join(ends, "band")
-             .select("node", F.explode(F.array("low", "high")).alias("other"))
-             .where(F.col("node") != F.col("other"))
+    sizes = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    shared = T.stored(bands.join(sizes, "band"), "shared_bands")
+    reach = shared.groupBy("node").agg(F.sum("members").alias("reach"))
+    centres = (shared.join(reach, "node")
+               .groupBy("band", F.pmod(F.xxhash64("node"), F.lit(CENTRES)).alias("part"))
+               .agg(F.max(F.struct("reach", "node")).alias("centre"))
+               .select("band", F.col("centre.node").alias("other")))
+    pairs = (shared.join(centres, "band").where(F.col("node") != F.col("other"))
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
              .distinct())
     pairs = T.stored(pairs, "pairs")

@@ -82,6 +82,18 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 5, 8, 9, 10]
 
 
+def test_copies_meet_at_the_text_that_they_stem_from(spark):
+    base, texts = _sentence(11, 200, 5000), []
+    for i in range(200):
+        copy = list(base)
+        for at in np.random.default_rng(i).choice(39, 4, replace=False):
+            copy[5 * at + 2] = f"edit{i}x{at}"
+        texts.append(" ".join(copy))
+    docs = _documents(spark, [*texts[:90], " ".join(base), *texts[90:], " ".join(_sentence(12, 200, 5000))])
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == {i: 0 for i in range(201)} | {201: 201}
+
+
 def test_sketches_estimate_probability_jaccard():
     rng = np.random.default_rng(4)
     a, b = np.arange(400, dtype=np.uint64), np.arange(100, 500, dtype=np.uint64)
