@@ -58,17 +58,23 @@ def offer_events(flat_events: DataFrame) -> DataFrame:
         .select("person", "offer_id", "event", "time")
 
 
-def stage_runs(offers_events: DataFrame) -> DataFrame:
+def stage_runs(offers_events: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Run-length encoded stage events.
 
     One row per (person, offer_id, event, time) with ``n`` events at that hour,
     ``start`` the ordinal of the first of them and ``total`` the number of
     events of that kind for the (person, offer). The output is hash-partitioned
     by (person, offer_id), which every later step reuses.
+
+    With ``among``, distinct people or (person, offer_id) pairs, only theirs are
+    returned. Events are counted before they meet these keys, so an account with
+    very many events brings at most one row per hour to the join.
     """
     counted = (offers_events.groupBy("person", "offer_id", "event", "time")
-               .agg(F.count(F.lit(1)).alias("n"))
-               .repartition(*KEY))
+               .agg(F.count(F.lit(1)).alias("n")))
+    if among is not None:
+        counted = counted.join(among, among.columns, "left_semi")
+    counted = counted.repartition(*KEY)
     by_stage = Window.partitionBy("person", "offer_id", "event")
     running = by_stage.orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counted.select(
@@ -156,9 +162,10 @@ def attributed_runs(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:
                      portfolio)
 
 
-def attributed_runs_from_events(flat_events: DataFrame, portfolio: DataFrame) -> DataFrame:
-    """Attributed instance runs from an already flattened event table."""
-    return attribute(instance_runs(stage_runs(offer_events(flat_events))), portfolio)
+def attributed_runs_from_events(flat_events: DataFrame, portfolio: DataFrame,
+                                among: DataFrame | None = None) -> DataFrame:
+    """Attributed instance runs of a flattened event table, of the keys ``among`` if given."""
+    return attribute(instance_runs(stage_runs(offer_events(flat_events), among)), portfolio)
 
 
 def expand_ranges(df: DataFrame, start: str, count: str, out: str,

@@ -7,7 +7,7 @@ Money is summed as decimals so that no partition order can change a cent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import expressions as X
@@ -29,37 +29,34 @@ def revenue_and_cost(summary: DataFrame, transcript: DataFrame) -> DataFrame:
     return members.crossJoin(paid).select("revenue", "transactions", "actual_cost", "true_cost")
 
 
-def unit_economics(totals: DataFrame) -> DataFrame:
-    """Cost per acquisition (over all transactions), order size and revenue per order."""
+def _unit_columns() -> list[Column]:
     aos = X.ratio_or_null("revenue", "transactions")
     actual_cpa = X.ratio_or_null("actual_cost", "transactions")
     true_cpa = X.ratio_or_null("true_cost", "transactions")
-    return totals.select(
-        actual_cpa.alias("actual_cpa"), true_cpa.alias("true_cpa"),
-        aos.alias("avg_order_size"),
-        (aos - actual_cpa).alias("actual_revenue_per_order"),
-        (aos - true_cpa).alias("true_revenue_per_order"),
-    )
+    return [actual_cpa.alias("actual_cpa"), true_cpa.alias("true_cpa"),
+            aos.alias("avg_order_size"), (aos - actual_cpa).alias("actual_revenue_per_order"),
+            (aos - true_cpa).alias("true_revenue_per_order")]
+
+
+def _roi_columns() -> list[Column]:
+    back = lambda cost: F.lit(100.0) * X.ratio_or_null(F.col("revenue") - F.col(cost), cost)
+    return [back("actual_cost").alias("actual_roi"), back("true_cost").alias("true_roi")]
+
+
+def unit_economics(totals: DataFrame) -> DataFrame:
+    """Cost per acquisition (over all transactions), order size and revenue per order."""
+    return totals.select(*_unit_columns())
 
 
 def roi(totals: DataFrame) -> DataFrame:
     """Return on investment in percent on actual and on true cost; null for a zero cost."""
-    return totals.select(
-        (F.lit(100.0) * X.ratio_or_null(F.col("revenue") - F.col("actual_cost"), "actual_cost"))
-        .alias("actual_roi"),
-        (F.lit(100.0) * X.ratio_or_null(F.col("revenue") - F.col("true_cost"), "true_cost"))
-        .alias("true_roi"),
-    )
+    return totals.select(*_roi_columns())
 
 
 def economics_report(totals: DataFrame) -> DataFrame:
     """The one-row campaign economics: totals, unit economics and ROI side by side."""
-    unit = unit_economics(totals)
-    back = roi(totals)
-    return totals.crossJoin(unit).crossJoin(back).select(
-        "revenue", "transactions", "actual_cost", "true_cost", "actual_cpa", "true_cpa",
-        "avg_order_size", "actual_revenue_per_order", "true_revenue_per_order",
-        "actual_roi", "true_roi")
+    return totals.select("revenue", "transactions", "actual_cost", "true_cost",
+                         *_unit_columns(), *_roi_columns())
 
 
 def customer_reach(summary: DataFrame) -> DataFrame:

@@ -57,8 +57,7 @@ def refresh_instances(spark: SparkSession, table: str, log: DataFrame, late: Dat
     """
     combined = log.unionByName(late)
     touched = A.offer_events(late).select(*A.KEY).distinct()
-    redo = combined.join(touched, A.KEY, "left_semi")
-    changed = A.expand_instances(A.attributed_runs_from_events(redo, portfolio))
+    changed = A.expand_instances(A.attributed_runs_from_events(combined, portfolio, touched))
     versioned.upsert(spark, table, schemas.OFFER_INSTANCES, changed, touched, A.KEY)
     return versioned.read_latest(spark, table, schemas.OFFER_INSTANCES)
 
@@ -80,10 +79,10 @@ def refresh_features(spark: SparkSession, table: str, log: DataFrame, late: Data
                      profiles: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Upsert the feature rows of members named by ``late`` events."""
     touched = late.select("person").distinct()
-    redo = log.unionByName(late).join(touched, "person", "left_semi")
-    runs = A.attributed_runs_from_events(redo, portfolio)
+    combined = log.unionByName(late)
+    runs = A.attributed_runs_from_events(combined, portfolio, touched)
     members = profiles.join(touched.withColumnRenamed("person", "id"), "id", "left_semi")
-    changed = U.build_customer_features(members, runs, redo)
+    changed = U.build_customer_features(members, runs, combined)
     versioned.upsert(spark, table, schemas.CUSTOMER_FEATURES, changed, touched, ["person"])
     return versioned.read_latest(spark, table, schemas.CUSTOMER_FEATURES)
 

@@ -66,6 +66,15 @@ class SegmentationModel:
             "components": asdict(self.components) if self.components else None,
             "kept": self.kept, "centroids": asdict(self.centroids)})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SegmentationModel:
+        """The model that :meth:`save` wrote to ``path``."""
+        saved = json.loads(spark.read.text(path, wholetext=True).first().value)
+        parts = saved["components"]
+        return cls(M.ImputeModel(**saved["impute"]), M.FeatureEncoder(**saved["encoder"]),
+                   M.Scaler(**saved["scaler"]), S.Components(**parts) if parts else None,
+                   saved["kept"], S.Centroids(**saved["centroids"]))
+
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1) \
             .write.mode("errorifexists").text(path)
@@ -80,9 +89,15 @@ class Prepared:
     points: DataFrame
 
 
-def prepare(spark: SparkSession, folder: str, numeric=U.NUMERIC_FEATURES) -> Prepared:
-    """Member features, imputed, encoded and materialised as model points."""
-    features = customer_features(spark, folder)
+def prepare(spark: SparkSession, folder: str, numeric=U.NUMERIC_FEATURES,
+            features: DataFrame | None = None) -> Prepared:
+    """Member features, imputed, encoded and materialised as model points.
+
+    The feature table is built from the event log once and stored; pass it as
+    ``features`` to prepare further inputs from it.
+    """
+    if features is None:
+        features = materialize(customer_features(spark, folder))
     impute = M.fit_impute(features)
     imputed = impute.transform(features)
     encoder = M.fit_encoder(imputed, numeric)
@@ -257,6 +272,15 @@ def segment_customers(spark: SparkSession, folder: str, out_dir: str | None = No
     return spark.read.parquet(f"{base}/customers")
 
 
+def fitted_segment_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, size and mean profile of the segments that k-means finds.
+
+    Tells a marketing team what each fitted segment is like, and shows segments
+    that hold only a few extreme members.
+    """
+    return G.segment_overview(segment_customers(spark, folder))
+
+
 def centroid_profile(spark: SparkSession, folder: str, k: int = SEGMENTS) -> DataFrame:
     """Segment centroids taken back to original feature units beside the overall mean."""
     prep = prepare(spark, folder)
@@ -289,7 +313,7 @@ def compare_segmentation_variants(spark: SparkSession, folder: str, k: int = SEG
                                   ) -> DataFrame:
     """Segment sizes, inertia and exact silhouette of six configurations at k = 3."""
     full = prepare(spark, folder)
-    reduced = prepare(spark, folder, REDUCED_FEATURES)
+    reduced = prepare(spark, folder, REDUCED_FEATURES, full.features)
     configs = [("standard", True, full), ("standard", False, full),
                ("minmax", True, full), ("minmax", False, full),
                ("standard", True, reduced), ("standard", False, reduced)]

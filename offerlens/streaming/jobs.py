@@ -104,8 +104,7 @@ def _instance_batches(spark: SparkSession, folder: str, base: str, on_update) ->
         batch.write.mode("overwrite").parquet(_batch_folder(events_dir, batch_id))
         log = spark.read.schema(schemas.FLAT_EVENTS).parquet(events_dir)
         touched = A.offer_events(batch).select(*A.KEY).distinct()
-        redo = log.join(touched, A.KEY, "left_semi")
-        changed = A.expand_instances(A.attributed_runs_from_events(redo, portfolio))
+        changed = A.expand_instances(A.attributed_runs_from_events(log, portfolio, touched))
         versioned.upsert(spark, table, schemas.OFFER_INSTANCES, changed, touched, A.KEY)
         on_update(versioned.read_latest(spark, table, schemas.OFFER_INSTANCES))
 

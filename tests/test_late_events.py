@@ -6,9 +6,12 @@ import tempfile
 
 import pytest
 
+from offerlens.operators import attribution as A
 from offerlens.operators import late_events as L
+from offerlens.operators.cleaning import flatten_events
 from offerlens.plans import late_events as P
 from offerlens.sources import schemas, versioned
+from offerlens.sources.tables import read_campaign, read_late_lines
 from spark_helpers import scale_dir
 
 STAMP = dt.datetime(2026, 4, 10, 6, 0, 0)
@@ -85,3 +88,15 @@ def test_ingest_is_idempotent(spark):
     second = P.ingest_lines(spark, _lines(spark), out).count()
     assert first == second == 5
     assert spark.read.parquet(os.path.join(out, P.QUARANTINE)).count() == 9
+
+
+def test_refreshed_instances_equal_a_full_build(spark):
+    folder, out = scale_dir("sf0.001"), tempfile.mkdtemp(prefix="refresh-")
+    refreshed = P.refresh_instances_with_late_events(spark, folder, out)
+    campaign = read_campaign(spark, folder)
+    late = L.as_flat_events(P.ingest_lines(spark, read_late_lines(spark, folder), out))
+    events = flatten_events(campaign.transcript).unionByName(late)
+    whole = A.expand_instances(A.attributed_runs_from_events(events, campaign.portfolio))
+    columns = ["person", "offer_id", "occurrence", "completed_after_viewing"]
+    assert refreshed.count() == whole.count()
+    assert refreshed.select(columns).exceptAll(whole.select(columns)).isEmpty()

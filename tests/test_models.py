@@ -1,11 +1,18 @@
 """Scaling, components, k-means and silhouettes against small points with known answers."""
 
+import os
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from offerlens.operators import preprocessing as M
+from offerlens.operators import segment_reports as G
 from offerlens.operators import segmentation as S
+from offerlens.plans import segments as P
+from offerlens.plans.customers import customer_features
+from spark_helpers import scale_dir
 
 SIX = [("a", 0, [1.0, 5.0, 7.0]), ("b", 0, [2.0, 3.0, 7.0]), ("c", 0, [3.0, 9.0, 7.0]),
        ("d", 1, [10.0, 4.0, 7.0]), ("e", 1, [11.0, 8.0, 7.0]), ("f", 1, [13.0, 1.0, 7.0])]
@@ -115,3 +122,25 @@ def test_encoder_keeps_every_category(spark):
                          "became_member_on_2018"]
     rows = {r.person: r.x for r in enc.transform(df).collect()}
     assert rows["c"] == [3.0, 0.0, 0.0, 0.0, 0.0]
+
+
+def test_overview_names_planted_segments(spark):
+    rows = [(f"{s}-{i}", s, 40 + s, 1.0, 10.0, i, 0.0, bogo, discount)
+            for s, n, bogo, discount in ((0, 2, 1.0, 2.0), (1, 5, 60.0, 20.0), (2, 3, 5.0, 70.0))
+            for i in range(n)]
+    members = spark.createDataFrame(rows, "person string, segments int, age int, income double, "
+                                          "total_amount double, transactions_num int, "
+                                          "offers_cvr double, bogo_cvr double, discount_cvr double")
+    found = [(r.segments_labeled, r.customers, r.share_pct, r.mean_age)
+             for r in G.segment_overview(members).collect()]
+    assert found == [("1_disinterested", 2, 20, 40.0), ("3_discount-type", 3, 30, 42.0),
+                     ("2_bogo-type", 5, 50, 41.0)]
+
+
+def test_saved_model_assigns_the_same_segments(spark):
+    folder, out = scale_dir("sf0.001"), tempfile.mkdtemp(prefix="model-")
+    members = P.segment_customers(spark, folder, os.path.join(out, "run"))
+    model = P.SegmentationModel.load(spark, os.path.join(out, "run", "model"))
+    again = model.transform(customer_features(spark, folder)).select("person", "segments")
+    assert members.count() == again.count() > 0
+    assert members.select("person", "segments").exceptAll(again).isEmpty()
