@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from offerlens.operators import attribution as A
+from offerlens.operators import customers as U
 from offerlens.operators import late_events as L
 from offerlens.operators.cleaning import flatten_events
 from offerlens.plans import late_events as P
@@ -100,3 +101,15 @@ def test_refreshed_instances_equal_a_full_build(spark):
     columns = ["person", "offer_id", "occurrence", "completed_after_viewing"]
     assert refreshed.count() == whole.count()
     assert refreshed.select(columns).exceptAll(whole.select(columns)).isEmpty()
+
+
+def test_refreshed_features_equal_a_full_build(spark):
+    folder, out = scale_dir("sf0.001"), tempfile.mkdtemp(prefix="refresh-")
+    refreshed = P.refresh_customer_features_with_late_events(spark, folder, out)
+    campaign = read_campaign(spark, folder)
+    late = L.as_flat_events(P.ingest_lines(spark, read_late_lines(spark, folder), out))
+    events = flatten_events(campaign.transcript).unionByName(late)
+    runs = A.attributed_runs_from_events(events, campaign.portfolio)
+    whole = U.build_customer_features(campaign.profiles, runs, events).select(refreshed.columns)
+    assert refreshed.count() == whole.count()
+    assert refreshed.exceptAll(whole).isEmpty()
