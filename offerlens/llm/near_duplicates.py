@@ -8,11 +8,15 @@ sketches agree in a slot with a probability equal to the documents' probability
 Jaccard similarity.
 
 Equal texts collapse into one before anything is compared. Texts that agree in a
-band of slots share a bucket and are compared exactly, each with the bucket's most
-central texts: those that share buckets with the most others. Edited copies of one
-text may differ too much from each other, but the text that they stem from is
-central to them all. So work grows with the members of a bucket and not with its
-pairs. Links that pass merge into groups.
+band of slots share a bucket. They are first compared with the bucket's most central
+texts: those that share buckets with the most others. Edited copies of one text may
+differ too much from each other, but the text that they stem from is central to them
+all, so this merges most of a bucket at a cost that grows with its members only.
+
+Texts of a bucket that are still in different groups are then compared with each
+other, in blocks of bounded size. A block multiplies its shingle tables and returns
+the links that join groups, never its pairs. So no two texts of a bucket that are
+similar enough stay apart.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +38,9 @@ BANDS = 20
 ROWS = 4
 #: A bucket's texts are dealt into so many parts, and each part's most central text is compared with the whole bucket.
 CENTRES = 4
+#: Bounds on the texts and words of a block in the comparison of what the central texts left apart.
+BLOCK_TEXTS, BLOCK_WORDS = 500, 1_000_000
+_COLUMNS = 4096
 #: Keys of kept documents are broadcast up to this many rows, about 50 MB.
 MOST_BROADCAST = 500_000
 _BLOCK_WORDS, _BLOCK_DOCS = 1_000_000, 4096
@@ -152,15 +160,93 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
+def _shared(doc: np.ndarray, column: np.ndarray, weight: np.ndarray, docs: int
+            ) -> tuple[np.ndarray, np.ndarray]:
+    """For each two documents the number of shingles they share, and the first one's weight in them."""
+    number, mass = np.zeros((docs, docs), np.float32), np.zeros((docs, docs), np.float32)
+    order = np.argsort(column, kind="stable")
+    doc, column, weight = doc[order], column[order], weight[order]
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + _COLUMNS]))
+        cell = doc[part], column[part] - low
+        present = np.zeros((docs, _COLUMNS), np.float32)
+        present[cell] = 1
+        number += present @ present.T
+        if (weight[part] > 1).any():
+            weighted = np.zeros_like(present)
+            weighted[cell] = weight[part]
+            mass += weighted @ present.T
+        else:
+            mass += present @ present.T
+    return number.astype(float), mass.astype(float)
+
+
+def joining_links(words: list[np.ndarray], group: np.ndarray) -> list[tuple[int, int]]:
+    """Links of similar documents that join all groups which such links connect.
+
+    With p and q the shares of two documents' weights that lie in common shingles,
+    their probability Jaccard similarity is at most 1 / (1/p + 1/q - 1). Only pairs
+    that this bound admits are compared one by one.
+    """
+    docs = len(words)
+    doc, shingle, weight = shingle_weights(np.concatenate(words), np.array([len(w) for w in words]))
+    size, total = np.bincount(doc, minlength=docs), np.bincount(doc, weight, docs)
+    _, column, holders = np.unique(shingle, return_inverse=True, return_counts=True)
+    common = holders[column] > 1
+    column = np.unique(column[common], return_inverse=True)[1]
+    number, mass = _shared(doc[common], column, weight[common], docs)
+    plain = number / (size[:, None] + size - number)
+    share = np.maximum(mass / total[:, None], 1e-12)
+    most = 1 / (1 / share + 1 / share.T - 1)
+    ends, group, out = np.r_[0, np.cumsum(size)], group.copy(), []
+    apart = group[:, None] != group
+    for sure, pairs in ((True, plain >= SIMILARITY), (False, most >= SIMILARITY - 1e-9)):
+        for i, j in np.argwhere(np.triu(pairs & apart)):
+            if group[i] == group[j]:
+                continue
+            x, y = slice(*ends[i:i + 2]), slice(*ends[j:j + 2])
+            if sure or jaccard(shingle[x], weight[x], shingle[y], weight[y]) >= SIMILARITY:
+                out.append((i, j))
+                group[group == group[j]] = group[i]
+    return out
+
+
+def _join_block(block: pd.DataFrame) -> pd.DataFrame:
+    group = np.unique(block["group"], return_inverse=True)[1]
+    found = joining_links(block["words"].tolist(), group) if group.any() else []
+    ends = np.array(found, int).reshape(-1, 2)
+    names = block["group"].to_numpy()
+    return pd.DataFrame({"a": names[ends[:, 0]], "b": names[ends[:, 1]]})
+
+
 def _node(text: Column) -> Column:
     """A text's identity: its 128-bit digest, null for a null text."""
     return F.unhex(F.md5(text))
 
 
-def near_duplicate_links(documents: DataFrame) -> DataFrame:
-    """Links (a, b) between different texts of similarity 0.8 or more, by digest of the text.
-
-    They connect each group of near-duplicates without listing all its pairs.
+def links_between_groups(buckets: DataFrame, centres: DataFrame, words: DataFrame,
+                         groups: DataFrame) -> DataFrame:
+    """Links (a, b) between groups whose texts share a bucket but were not compared yet."""
+    rest = (buckets.join(centres.withColumnRenamed("other", "node"), ["band", "node"], "left_anti")
+            .join(groups, "node", "left")
+            .select("band", "node", F.coalesce("component", "node").alias("group")))
+    mixed = rest.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")) \
+        .where("x != y").select("band")
+    rest = T.stored(rest.join(mixed, "band", "left_semi").join(words, "node"), "texts_apart")
+    blocks = rest.groupBy("band").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum(F.size("words")) / BLOCK_WORDS)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    placed = (rest.join(blocks, "band").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (placed.groupBy("band", F.least("own", "other").alias("low"),
+                           F.greatest("own", "other").alias("high"))
+            .applyInPandas(_join_block, "a binary, b binary"))
+
+
+def near_duplicate_texts(documents: DataFrame) -> DataFrame:
+    """Groups of different texts connected by similarities of 0.8 or more: (node, component).
+
+    Both are digests of texts; a text that is like no other is not listed.
     """
     rows = documents.where(F.col("text").isNotNull()).select(
         _node(F.col("text")).alias("node"), T.word_hashes(F.col("text")).alias("words"))
@@ -171,10 +257,10 @@ def near_duplicate_links(documents: DataFrame) -> DataFrame:
     sizes = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     shared = T.stored(bands.join(sizes, "band"), "shared_bands")
     reach = shared.groupBy("node").agg(F.sum("members").alias("reach"))
-    centres = (shared.join(reach, "node")
-               .groupBy("band", F.pmod(F.xxhash64("node"), F.lit(CENTRES)).alias("part"))
-               .agg(F.max(F.struct("reach", "node")).alias("centre"))
-               .select("band", F.col("centre.node").alias("other")))
+    centres = T.stored(shared.join(reach, "node")
+                       .groupBy("band", F.pmod(F.xxhash64("node"), F.lit(CENTRES)).alias("part"))
+                       .agg(F.max(F.struct("reach", "node")).alias("centre"))
+                       .select("band", F.col("centre.node").alias("other")), "centres")
     pairs = (shared.join(centres, "band").where(F.col("node") != F.col("other"))
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
              .distinct())
@@ -182,9 +268,18 @@ def near_duplicate_links(documents: DataFrame) -> DataFrame:
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     words = T.stored(rows.join(nodes, "node", "left_semi").groupBy("node")
                      .agg(F.first("words").alias("words")), "pair_words")
-    return (pairs.join(words.select(F.col("node").alias("a"), F.col("words").alias("a_words")), "a")
-            .join(words.select(F.col("node").alias("b"), F.col("words").alias("b_words")), "b")
-            .mapInArrow(_similar, "a binary, b binary"))
+    links = (pairs.join(words.select(F.col("node").alias("a"), F.col("words").alias("a_words")), "a")
+             .join(words.select(F.col("node").alias("b"), F.col("words").alias("b_words")), "b")
+             .mapInArrow(_similar, "a binary, b binary"))
+    groups = components(links)
+    more = T.stored(links_between_groups(shared, centres, words, groups), "links_left")
+    if more.isEmpty():
+        return groups
+    merged = components(more).withColumnsRenamed({"node": "_group", "component": "_merged"})
+    heads = merged.select(F.col("_group").alias("node"), F.col("_group").alias("component"))
+    return (groups.unionByName(heads).distinct()
+            .join(merged, F.col("component") == F.col("_group"), "left")
+            .select("node", F.coalesce("_merged", "component").alias("component")))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -199,7 +294,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     rows = (documents.groupBy("doc_id", _node(F.col("text")).alias("node"))
             .agg(F.count("*").alias("copies")))
     rows = T.stored(rows, "document_texts")
-    classes = components(near_duplicate_links(documents))
+    classes = near_duplicate_texts(documents)
     of = F.coalesce("component", "node")
     placed = rows.join(classes, "node", "left").select("doc_id", "node", "copies",
                                                        of.alias("class"))

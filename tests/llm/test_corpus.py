@@ -94,6 +94,35 @@ def test_copies_meet_at_the_text_that_they_stem_from(spark):
     assert groups == {i: 0 for i in range(201)} | {201: 201}
 
 
+def test_blocks_join_what_central_texts_left_apart(spark, monkeypatch):
+    """One bucket without central texts, in several blocks: chains of edits, with repeated shingles."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 40)
+    rng = np.random.default_rng(5)
+    texts = [[i % 90 for i in range(120)]]
+    while len(texts) < 150:
+        words = list(texts[rng.integers(max(0, len(texts) - 80), len(texts))])
+        for at in rng.integers(0, len(words), rng.integers(1, 5)):
+            words[at] = int(rng.integers(100, 10_000))
+        texts.append(words)
+    tables = [near_duplicates.shingle_weights(np.array(w), np.array([len(w)]))[1:] for w in texts]
+
+    def groups_of(links):
+        group = np.arange(len(texts))
+        for i, j in links:
+            group[group == max(group[i], group[j])] = min(group[i], group[j])
+        return group.tolist()
+
+    expected = groups_of((i, j) for i in range(len(texts)) for j in range(i)
+                         if near_duplicates.jaccard(*tables[i], *tables[j]) >= 0.8)
+    rows = spark.createDataFrame([(bytearray([i]), 1, w) for i, w in enumerate(texts)],
+                                 "node binary, band long, words array<long>")
+    links = near_duplicates.links_between_groups(
+        rows.select("node", "band"), spark.createDataFrame([], "band long, other binary"),
+        rows.select("node", "words"), spark.createDataFrame([], "node binary, component binary"))
+    assert 5 < len(set(expected)) < 140
+    assert groups_of((r.a[0], r.b[0]) for r in links.collect()) == expected
+
+
 def test_sketches_estimate_probability_jaccard():
     rng = np.random.default_rng(4)
     a, b = np.arange(400, dtype=np.uint64), np.arange(100, 500, dtype=np.uint64)
