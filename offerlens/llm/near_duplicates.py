@@ -171,13 +171,14 @@ def _shared(doc: np.ndarray, column: np.ndarray, weight: np.ndarray, docs: int
         cell = doc[part], column[part] - low
         present = np.zeros((docs, _COLUMNS), np.float32)
         present[cell] = 1
-        number += present @ present.T
+        both = present @ present.T
+        number += both
         if (weight[part] > 1).any():
             weighted = np.zeros_like(present)
             weighted[cell] = weight[part]
             mass += weighted @ present.T
         else:
-            mass += present @ present.T
+            mass += both
     return number.astype(float), mass.astype(float)
 
 
