@@ -239,6 +239,23 @@ def test_license_notices(spark):
                    6: (8, 2, 0, 4, "apache-2,cc-by-nc", "apache-2,cc-by-nc")}
 
 
+def test_common_and_given_license_notices(spark):
+    texts = ["# This program is free software; you can redistribute it and/or modify it under the terms of the\n"
+             "# GNU General Public License as published by the Free Software Foundation; either version 2\n"
+             "# of the License. See the GNU General Public License for more details.",
+             "under the terms of the GNU Lesser General Public License, version 2.1",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this "
+             "software and associated documentation files (the \"Software\"), to deal in the Software",
+             "Released under the GNU General Public License.", "Permission is hereby granted to enter.",
+             "general gnu license public", "All use needs the consent of Acme Tools."]
+    docs = _documents(spark, texts)
+    labels = lambda rows: [r.labels for r in rows.orderBy("doc_id").collect()]
+    assert labels(licenses.license_notices(docs)) == ["gpl-2", "lgpl-2", "mit", "gpl", "", "", ""]
+    own = spark.createDataFrame([("acme", "needs the consent of Acme Tools", "consent of Acme")],
+                                "label string, notice string, key string")
+    assert labels(licenses.license_notices(docs, own)) == [""] * 6 + ["acme"]
+
+
 def test_token_totals_follow_changes_and_ignore_replays(spark):
     words = {"words-1": lambda text: F.size(F.split(F.coalesce(text, F.lit("x")), " ")).cast("bigint")}
     rows = lambda *r: spark.createDataFrame(r, "source string, lang string, text string, sign int")
