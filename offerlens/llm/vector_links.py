@@ -128,23 +128,22 @@ def vector_links(vectors: DataFrame) -> DataFrame:
 
     Returns ``vec_id``, ``n_links`` (the other vectors linked to it), ``component_id``
     (the smallest vec_id in reach) and ``kept``, true for that one. Vectors that are
-    null, empty, zero, not finite or have a null component link with nothing, and
-    vectors of different lengths are never compared: the commonest length is
-    searched. Equal vectors link with each other. Repeated rows stay.
+    null, empty, zero, not finite or have a null component link with nothing.
+    Vectors of different lengths have no cosine, so each length is searched by
+    itself. Equal vectors link with each other. Repeated rows stay.
     """
     v = F.col("embedding")
     good = F.coalesce(F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                       & F.exists(v, lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
     key = [F.xxhash64(v).alias("_t1"), F.xxhash64(F.lit(1), v).alias("_t2")]
     rows = vectors.select("vec_id", "embedding", *key, good.alias("_good"))
-    width = (rows.where("_good").groupBy(F.size("embedding").alias("n")).count()
-             .orderBy(F.desc("count"), "n").first() or [0])[0]
-    rows = T.stored(rows.withColumn("_good", F.col("_good") & (F.size("embedding") == width)), "vectors")
-    alone = rows.where("not _good").select("vec_id", F.lit(0).cast("long").alias("n_links"),
+    rows = T.stored(rows, "vectors")
+    good, size = rows.where("_good"), F.size("embedding")
+    found = rows.where("not _good").select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                            F.col("vec_id").alias("component_id"))
-    if width:
-        alone = alone.unionByName(_linked(rows.where("_good")))
-    return alone.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+    for length in sorted(r.n for r in good.select(size.alias("n")).distinct().collect()):
+        found = found.unionByName(_linked(good.where(size == length)))
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
 def _linked(rows: DataFrame) -> DataFrame:

@@ -224,6 +224,15 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(0, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [2.0, 0.0, 0.0]), (3, [0.0, 0.0, 1.0]),
+            (4, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [0.0, 1.0]), (7, [3.0, 0.1]), (8, [5.0]), (9, [0.0])]
+    found = vector_links.vector_links(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
+    assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in found.collect()) == [
+        (0, 1, 0, True), (1, 0, 1, True), (2, 1, 0, False), (3, 0, 3, True), (4, 2, 4, True),
+        (5, 2, 4, False), (6, 0, 6, True), (7, 2, 4, False), (8, 0, 8, True), (9, 0, 9, True)]
+
+
 def test_license_notices(spark):
     texts = [None, "", "Released under the MIT License. x", "the mit", "under the mit license " * 3,
              "This work is licensed under the GNU General Public License, version 3.",
