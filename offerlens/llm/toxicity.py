@@ -113,9 +113,11 @@ def fit_pu(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
 
 
 def fit(documents: DataFrame, labels: DataFrame, learn: Column) -> ToxicityModel:
-    """Fit on documents whose label row satisfies ``learn`` and on unlabelled documents.
+    """Fit on confirmed toxic documents and on text taken without regard to its label.
 
-    ``learn`` is a condition on ``doc_id``; labels of other rows are never read.
+    ``learn`` is a condition on ``doc_id``. Of label rows that do not satisfy it, neither
+    the label nor the text is used. All other texts count as unlabelled, so that a table
+    in which every document has a label can be learned from too.
     The class prior is the toxic share of those labels. Labels without a value
     and documents without a text are left out. Without any confirmed example the
     model calls nothing toxic.
@@ -125,7 +127,8 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column) -> ToxicityModel
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
     ids = texts.select("doc_id")
     toxic = ids.join(known.where("toxic = 1"), "doc_id", "left_semi")
-    unlabelled = ids.join(labels.select("doc_id"), "doc_id", "left_anti")
+    held_out = labels.where(~F.coalesce(learn, F.lit(False))).select("doc_id")
+    unlabelled = ids.join(held_out, "doc_id", "left_anti")
     return fit_pu(_sample(texts, toxic, MOST_TOXIC),
                   _sample(texts, unlabelled, MOST_UNLABELLED), prior)
 

@@ -296,6 +296,17 @@ def test_toxicity_learns_from_positive_and_unlabelled_text(spark):
     assert toxicity.drop_toxic(docs, untaught).count() == len(texts)
 
 
+def test_toxicity_learns_where_every_document_has_a_label(spark):
+    # Made-up documents; "vile" and "nasty" stand for toxic words.
+    docs = _documents(spark, [" ".join(_sentence(i, 30) + (["vile", "nasty"] if i % 5 == 0 else []))
+                              for i in range(600)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit(docs, labels, F.col("doc_id") < 300)
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, model).collect()}
+    assert len(kept & set(range(0, 600, 5))) <= 6
+    assert len({i for i in range(600) if i % 5} - kept) <= 5
+
+
 def test_empty_tables(spark):
     docs = _documents(spark, ["x"]).limit(0)
     bench = spark.createDataFrame([], "item_id bigint, text string")
