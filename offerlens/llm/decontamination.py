@@ -1,11 +1,10 @@
-"""Benchmark decontamination by winnowed fingerprints.
+"""Benchmark decontamination by direct lookup of word runs.
 
 A passage counts as shared when ``window`` consecutive words of a benchmark item
-stand in a document. Each run of ``window`` words keeps the smallest hash of its
-word 5-grams as its fingerprint. Two equal runs have equal fingerprints, so
-joining document fingerprints with benchmark fingerprints misses no shared
-passage of that length. A hit is then extended to its whole run of words, and
-overlapping runs merge into longer passages.
+stand in a document. Every run of ``window`` words is looked up by a hash of all
+its words. Before that, runs are sifted by a fingerprint, the smallest hash of
+their word 5-grams: equal runs have equal fingerprints, so no shared passage is
+missed. Where hits overlap, each word counts once.
 
 Everything runs as DataFrame operations; a document's runs are made, hashed and
 looked up within one stage, and only hits are shuffled.
