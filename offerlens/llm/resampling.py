@@ -14,6 +14,7 @@ that range is looked at again. The drawn documents alone are sorted and ranked.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,24 +35,30 @@ SEED = 42
 PIVOTS = 15
 
 
-def feature_buckets(words: Column) -> Column:
-    """The bucket of every run of one to three words, repeats included."""
-    def following(first: int) -> Column:
-        return F.slice(words, first, F.greatest(F.size(words) - (first - 1), F.lit(0)))
+def _run_buckets(words: list[bytes]) -> np.ndarray:
+    spaced = [b" " + w for w in words]
+    singles = list(map(crc32, words))
+    # A checksum can be continued from that of the words before.
+    pairs = list(map(crc32, spaced[1:], singles))
+    triples = list(map(crc32, spaced[2:], pairs))
+    return np.array(singles + pairs + triples, np.int64) % BUCKETS
 
-    def joined(runs: Column, first: int) -> Column:
-        # The longer list's last runs have no word to follow and become null.
-        return F.zip_with(runs, following(first), lambda a, b: F.concat(a, F.lit(" "), b))
 
-    pairs = joined(words, 2)
-    runs = F.array_compact(F.concat(words, pairs, joined(pairs, 3)))
-    return F.transform(runs, lambda r: (F.crc32(r.cast("binary")) % BUCKETS).cast("smallint"))
+def _feature_buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        found = [_run_buckets(t.split(b" ") if t else []) for t in texts.cast(pa.binary()).to_pylist()]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0), *found]).astype(np.int16))
 
 
 def featured(documents: DataFrame, *columns: str) -> DataFrame:
-    """The ``columns`` with ``n_words`` and the ``buckets`` of each whole text; a null text has none."""
+    """The ``columns`` with ``n_words`` and the ``buckets`` of each whole text's runs of one to three words.
+
+    Repeated runs are repeated buckets. A null text has none.
+    """
+    buckets = F.arrow_udf(_feature_buckets, "array<smallint>", F.ArrowUDFType.SCALAR_ITER)
     return documents.select(*columns, T.words(F.col("text")).alias("_words")).select(
-        *columns, F.size("_words").alias("n_words"), feature_buckets(F.col("_words")).alias("buckets"))
+        *columns, F.size("_words").alias("n_words"), buckets(F.array_join("_words", " ")).alias("buckets"))
 
 
 def _bucket_counts(features: DataFrame) -> np.ndarray:
@@ -92,33 +99,28 @@ def _literal(key: Row, like: DataFrame) -> Column:
 def kth_key(rows: DataFrame, k: int) -> Row:
     """The k-th smallest ``_key`` of the rows, by repeated exact counts around random pivots.
 
-    Each pass deals the rows in question into the gaps between the pivots and the
-    pivots themselves, counts them, and picks the next pivots of every gap.
+    Each pass deals the rows in question into the pivots themselves and the gaps
+    between them, and goes on in the gap that holds the k-th row.
     """
-    pivots, left, turn = [], rows.select("_key"), 0
+    left, turn = rows.select("_key"), 0
     while True:
         turn += 1
-        slot = sum(((F.col("_key") > p).cast("int") + (F.col("_key") >= p).cast("int")
-                    for p in (_literal(p, rows) for p in pivots)), F.lit(0))
-        found = left.groupBy(slot.alias("slot")).agg(F.count("*").alias("n"), *[
-            F.min_by("_key", F.xxhash64("_key", F.lit(turn * PIVOTS + i))).alias(f"p{i}")
-            for i in range(PIVOTS)]).orderBy("slot").collect()
-        for row in found:
-            if k <= row.n:
+        picked = left.orderBy(F.xxhash64("_key", F.lit(turn)), "_key").limit(PIVOTS).collect()
+        keys = sorted({r[0] for r in picked}, key=lambda key: [(v is not None, v) for v in key])
+        pivots = [_literal(key, rows) for key in keys]
+        known = F.array(*pivots)
+        slot = (F.size(F.filter(known, lambda p: F.col("_key") > p))
+                + F.size(F.filter(known, lambda p: F.col("_key") >= p)))
+        for at, n in left.groupBy(slot.alias("slot")).count().orderBy("slot").collect():
+            if k <= n:
                 break
-            k -= row.n
-        if row.slot % 2:
-            return row.p0
-        gap = row.slot // 2
-        if gap > 0:
-            left = left.where(F.col("_key") > _literal(pivots[gap - 1], rows))
-        if gap < len(pivots):
-            left = left.where(F.col("_key") < _literal(pivots[gap], rows))
-        pivots = sorted({row[f"p{i}"] for i in range(PIVOTS)}, key=_order)
-
-
-def _order(key: Row) -> tuple:
-    return tuple((v is not None, v if v is not None else 0) for v in key)
+            k -= n
+        if at % 2:
+            return keys[at // 2]
+        if at:
+            left = left.where(F.col("_key") > pivots[at // 2 - 1])
+        if at // 2 < len(pivots):
+            left = left.where(F.col("_key") < pivots[at // 2])
 
 
 def resample(documents: DataFrame, target: DataFrame, percent: int = PERCENT, seed: int = SEED
