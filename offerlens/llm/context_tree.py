@@ -29,8 +29,8 @@ from offerlens.llm import text as T
 
 #: Bytes in the longest context, and those shared by contexts that are settled together.
 DEPTH, TOP = 5, 2
-#: Entries of the model that every task holds, about 32 MB.
-MOST_COMMON = 1_000_000
+#: Entries of the model that every task holds at most, about 20 MB.
+MOST_COMMON = 600_000
 #: Events settled in one task, if no two bytes alone precede more.
 GROUP_EVENTS = 250_000
 _BLOCK_BYTES = 2_000_000
@@ -168,17 +168,30 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         learn = batch.column("learn").to_numpy(zero_copy_only=False)
         for start, _, owner, key in _blocks(batch.column("bytes").to_pylist(), batch.column("tokens")):
-            found, place = np.unique(key, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found), pa.array(np.bincount(place, minlength=len(found))),
-                 pa.array(np.bincount(place, learn[start + owner], len(found)).astype(np.int64))],
-                ["key", "uses", "n"])
-
-
-def _scorer(common: pd.DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+            for learned in (True, False):
+                keys = np.sort(key[learn[start + owner] == learned])
+                first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+                n = np.diff(np.r_[first, len(keys)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[first]), pa.array(n), pa.array(n * learned)], ["key", "uses", "n"])
+
+
+def _commonest(model: DataFrame, most: int) -> DataFrame:
+    """The entries used most often, ``most`` of them at most, or all if there are no more."""
+    rank = F.floor(8 * F.log2("uses"))
+    least, held = 0, 0
+    for level, n in model.groupBy(rank.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += n
+        if held > most:
+            least = level + 1
+            break
+    return model.where(rank >= least)
+
+
+def _scorer(common: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Add up the common entries of each text, and list the keys of the others."""
-    common = common.sort_values("key")
-    keys, values = common["key"].to_numpy(), [common[c].to_numpy(float) for c in ("known", "base", "score")]
+    common = common.sort_by("key")
+    keys, *values = (common.column(c).to_numpy() for c in ("key", "known", "base", "score"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,10 +238,10 @@ def scored(documents: DataFrame, learn: Column) -> DataFrame:
     of_events = event_scores(counts.where("key >= 0")).select(
         "key", "uses", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"), "score")
     model = T.stored(of_words.unionByName(of_events), "model")
-    common = model.orderBy(F.desc("uses"), "key").limit(MOST_COMMON).select("key", "known", "base", "score")
+    common = _commonest(model, MOST_COMMON).select("key", "known", "base", "score").toArrow()
     sums = ["known", "base", "score"]
     partly = T.stored(rows.select("row", "tokens", "bytes").mapInArrow(
-        _scorer(common.toPandas()), "row bigint, known double, base double, score double, rare array<bigint>"),
+        _scorer(common), "row bigint, known double, base double, score double, rare array<bigint>"),
         "partial_scores")
     rest = (partly.select("row", F.explode("rare").alias("key")).groupBy("row", "key").count()
             .join(model, "key").select("row", *[(F.col("count") * F.col(c)).alias(c) for c in sums]))
