@@ -33,7 +33,8 @@ DEPTH, TOP = 5, 2
 MOST_COMMON = 600_000
 #: Events settled in one task, if no two bytes alone precede more.
 GROUP_EVENTS = 250_000
-_BLOCK_BYTES = 2_000_000
+#: Bytes of text that are counted at once, and that are scored at once.
+_COUNTED, _SCORED = 2_000_000, 250_000
 _NODE = "key bigint, zeros double, ones double, below double"
 _STATE = "key bigint, mixed double, rest double, estimate double"
 
@@ -145,20 +146,22 @@ def event_scores(events: DataFrame) -> DataFrame:
             .applyInPandas(_pass_down, "key bigint, uses bigint, score double"))
 
 
-def _blocks(texts: list[bytes], tokens: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _blocks(texts: list[bytes], tokens: pa.Array, most: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """The keys of all events and tokens, for ranges of texts of bounded size: start, end, owner, key."""
     ends = np.cumsum([0, *map(len, texts)])
     token_ends = np.r_[0, np.cumsum(tokens.value_lengths().to_numpy(zero_copy_only=False))].astype(int)
     hashes, start = tokens.flatten().to_numpy(), 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(ends, ends[start] + _BLOCK_BYTES, "right")) - 1)
-        data = np.frombuffer(b"".join(texts[start:end]), np.uint8).astype(np.int64)
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
+        data = np.frombuffer(b"".join(texts[start:end]), np.uint8)
         key = np.zeros(len(data) - DEPTH, np.int64)
         for i in range(DEPTH + 1):
-            key = key << 8 | data[i:i + len(key)]
-        owner = np.repeat(np.arange(end - start), np.diff(ends[start:end + 1]))
-        inside = np.arange(len(data)) - (ends[start:end] - ends[start])[owner] >= DEPTH
-        of_tokens = np.repeat(np.arange(end - start), np.diff(token_ends[start:end + 1]))
+            key <<= 8
+            key |= data[i:i + len(key)]
+        owner = np.repeat(np.arange(end - start, dtype=np.int32), np.diff(ends[start:end + 1]))
+        inside = np.ones(len(data), bool)
+        inside[np.add.outer(ends[start:end] - ends[start], np.arange(DEPTH))] = False
+        of_tokens = np.repeat(np.arange(end - start, dtype=np.int32), np.diff(token_ends[start:end + 1]))
         yield (start, end, np.r_[owner[inside], of_tokens],
                np.r_[key[inside[DEPTH:]], hashes[token_ends[start]:token_ends[end]]])
         start = end
@@ -167,7 +170,8 @@ def _blocks(texts: list[bytes], tokens: pa.Array) -> Iterator[tuple[int, int, np
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         learn = batch.column("learn").to_numpy(zero_copy_only=False)
-        for start, _, owner, key in _blocks(batch.column("bytes").to_pylist(), batch.column("tokens")):
+        for start, _, owner, key in _blocks(batch.column("bytes").to_pylist(), batch.column("tokens"),
+                                               _COUNTED):
             for learned in (True, False):
                 keys = np.sort(key[learn[start + owner] == learned])
                 first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
@@ -195,7 +199,8 @@ def _scorer(common: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end, owner, key in _blocks(batch.column("bytes").to_pylist(), batch.column("tokens")):
+            for start, end, owner, key in _blocks(batch.column("bytes").to_pylist(), batch.column("tokens"),
+                                                 _SCORED):
                 place = np.searchsorted(keys, key).clip(0, max(0, len(keys) - 1))
                 hit = keys[place] == key if len(keys) else np.zeros(len(key), bool)
                 sums = [pa.array(np.bincount(owner[hit], v[place[hit]], end - start)) for v in values]
