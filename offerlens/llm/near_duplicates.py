@@ -9,7 +9,8 @@ Jaccard similarity.
 
 Equal texts collapse into one before anything is compared. Texts that agree in a
 band of slots share a bucket. They are first compared with the bucket's most central
-texts: those that share buckets with the most others. Edited copies of one text may
+texts: those that share buckets with the most others, beginning with the one that a
+text shares most buckets with. Edited copies of one text may
 differ too much from each other, but the text that they stem from is central to them
 all, so this merges most of a bucket at a cost that grows with its members only.
 
@@ -22,6 +23,7 @@ similar enough stay apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -41,6 +43,8 @@ CENTRES = 4
 #: Bounds on the texts and words of a block in the comparison of what the central texts left apart.
 BLOCK_TEXTS, BLOCK_WORDS = 500, 1_000_000
 _COLUMNS = 4096
+#: Bits that mark the texts with candidates, 16 MB.
+SIFT_BITS = 1 << 27
 #: Keys of kept documents are broadcast up to this many rows, about 50 MB.
 MOST_BROADCAST = 500_000
 _BLOCK_WORDS, _BLOCK_DOCS = 1_000_000, 4096
@@ -127,14 +131,13 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def jaccard(a: np.ndarray, a_weight: np.ndarray, b: np.ndarray, b_weight: np.ndarray) -> float:
-    """The larger of plain Jaccard and probability Jaccard similarity of two shingle tables.
+    """The probability Jaccard similarity of two shingle tables, whose ids must be ascending.
 
-    They are equal if no shingle repeats. Ids must be ascending.
+    It is plain Jaccard similarity if no shingle repeats.
     """
     both, at, bt = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     if not len(both):
         return 0.0
-    plain = len(both) / (len(a) + len(b) - len(both))
     x, y = a_weight[at].astype(float), b_weight[bt].astype(float)
     ratio = x / y
     order = np.argsort(ratio, kind="stable")
@@ -142,7 +145,7 @@ def jaccard(a: np.ndarray, a_weight: np.ndarray, b: np.ndarray, b_weight: np.nda
     first = np.searchsorted(ratio, ratio, "left")
     x_above = (x.sum() - np.r_[0, np.cumsum(x)][first]) + (a_weight.sum() - x.sum())
     y_below = np.r_[0, np.cumsum(y)][first] + (b_weight.sum() - y.sum())
-    return max(plain, float((1 / (x_above / x + y_below / y)).sum()))
+    return float((1 / (x_above / x + y_below / y)).sum())
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,10 +163,9 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _shared(doc: np.ndarray, column: np.ndarray, weight: np.ndarray, docs: int
-            ) -> tuple[np.ndarray, np.ndarray]:
-    """For each two documents the number of shingles they share, and the first one's weight in them."""
-    number, mass = np.zeros((docs, docs), np.float32), np.zeros((docs, docs), np.float32)
+def _shared(doc: np.ndarray, column: np.ndarray, weight: np.ndarray, docs: int) -> np.ndarray:
+    """For each two documents, the first one's weight in the shingles that they share."""
+    mass = np.zeros((docs, docs), np.float32)
     order = np.argsort(column, kind="stable")
     doc, column, weight = doc[order], column[order], weight[order]
     for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
@@ -171,23 +173,20 @@ def _shared(doc: np.ndarray, column: np.ndarray, weight: np.ndarray, docs: int
         cell = doc[part], column[part] - low
         present = np.zeros((docs, _COLUMNS), np.float32)
         present[cell] = 1
-        both = present @ present.T
-        number += both
+        weighted = present
         if (weight[part] > 1).any():
             weighted = np.zeros_like(present)
             weighted[cell] = weight[part]
-            mass += weighted @ present.T
-        else:
-            mass += both
-    return number.astype(float), mass.astype(float)
+        mass += weighted @ present.T
+    return mass.astype(float)
 
 
 def joining_links(words: list[np.ndarray], group: np.ndarray) -> list[tuple[int, int]]:
     """Links of similar documents that join all groups which such links connect.
 
     With p and q the shares of two documents' weights that lie in common shingles,
-    their probability Jaccard similarity is at most 1 / (1/p + 1/q - 1). Only pairs
-    that this bound admits are compared one by one.
+    their probability Jaccard similarity is at most 1 / (1/p + 1/q - 1), and just that
+    if neither repeats a shingle. Other pairs that this bound admits are compared one by one.
     """
     docs = len(words)
     doc, shingle, weight = shingle_weights(np.concatenate(words), np.array([len(w) for w in words]))
@@ -195,20 +194,16 @@ def joining_links(words: list[np.ndarray], group: np.ndarray) -> list[tuple[int,
     _, column, holders = np.unique(shingle, return_inverse=True, return_counts=True)
     common = holders[column] > 1
     column = np.unique(column[common], return_inverse=True)[1]
-    number, mass = _shared(doc[common], column, weight[common], docs)
-    plain = number / (size[:, None] + size - number)
-    share = np.maximum(mass / total[:, None], 1e-12)
+    share = np.maximum(_shared(doc[common], column, weight[common], docs) / total[:, None], 1e-12)
     most = 1 / (1 / share + 1 / share.T - 1)
-    ends, group, out = np.r_[0, np.cumsum(size)], group.copy(), []
-    apart = group[:, None] != group
-    for sure, pairs in ((True, plain >= SIMILARITY), (False, most >= SIMILARITY - 1e-9)):
-        for i, j in np.argwhere(np.triu(pairs & apart)):
-            if group[i] == group[j]:
-                continue
-            x, y = slice(*ends[i:i + 2]), slice(*ends[j:j + 2])
-            if sure or jaccard(shingle[x], weight[x], shingle[y], weight[y]) >= SIMILARITY:
-                out.append((i, j))
-                group[group == group[j]] = group[i]
+    ends, group, out, exact = np.r_[0, np.cumsum(size)], group.copy(), [], size == total
+    for i, j in np.argwhere(np.triu((most >= SIMILARITY - 1e-9) & (group[:, None] != group))):
+        if group[i] == group[j]:
+            continue
+        x, y = slice(*ends[i:i + 2]), slice(*ends[j:j + 2])
+        if (exact[i] and exact[j]) or jaccard(shingle[x], weight[x], shingle[y], weight[y]) >= SIMILARITY:
+            out.append((i, j))
+            group[group == group[j]] = group[i]
     return out
 
 
@@ -244,14 +239,47 @@ def links_between_groups(buckets: DataFrame, centres: DataFrame, words: DataFram
             .applyInPandas(_join_block, "a binary, b binary"))
 
 
+def _sifted(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows whose ``node`` may be among ``nodes``: all of those, and few others.
+
+    The wanted nodes are marked in a bitmap of fixed size, so that every task can
+    leave out the rest before anything is shuffled.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(SIFT_BITS))
+    bits = T.stored(nodes.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")), "wanted_texts")
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_bucket"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("_bucket", "_bits"))
+
+
+def _links(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs (a, b) of texts that are similar enough."""
+    return (pairs.join(words.select(F.col("node").alias("a"), F.col("words").alias("a_words")), "a")
+            .join(words.select(F.col("node").alias("b"), F.col("words").alias("b_words")), "b")
+            .mapInArrow(_similar, "a binary, b binary"))
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``groups`` (node, component) after joining those that ``links`` (a, b) connect."""
+    if links.isEmpty():
+        return groups
+    merged = components(links).withColumnsRenamed({"node": "_group", "component": "_merged"})
+    heads = merged.select(F.col("_group").alias("node"), F.col("_group").alias("component"))
+    return T.stored(groups.unionByName(heads).distinct()
+                    .join(merged, F.col("component") == F.col("_group"), "left")
+                    .select("node", F.coalesce("_merged", "component").alias("component")), "groups")
+
+
 def near_duplicate_texts(documents: DataFrame) -> DataFrame:
     """Groups of different texts connected by similarities of 0.8 or more: (node, component).
 
     Both are digests of texts; a text that is like no other is not listed.
     """
-    rows = documents.where(F.col("text").isNotNull()).select(
-        _node(F.col("text")).alias("node"), T.word_hashes(F.col("text")).alias("words"))
-    bands = (rows.mapInArrow(_band_keys, "node binary, bands array<bigint>")
+    texts = documents.where(F.col("text").isNotNull()).select(_node(F.col("text")).alias("node"), "text")
+    hashes = T.word_hashes(F.col("text")).alias("words")
+    bands = (texts.select("node", hashes).mapInArrow(_band_keys, "node binary, bands array<bigint>")
              .groupBy("node").agg(F.first("bands").alias("bands"))
              .select("node", F.explode("bands").alias("band")))
     bands = T.stored(bands, "bands")
@@ -262,25 +290,25 @@ def near_duplicate_texts(documents: DataFrame) -> DataFrame:
                        .groupBy("band", F.pmod(F.xxhash64("node"), F.lit(CENTRES)).alias("part"))
                        .agg(F.max(F.struct("reach", "node")).alias("centre"))
                        .select("band", F.col("centre.node").alias("other")), "centres")
-    pairs = (shared.join(centres, "band").where(F.col("node") != F.col("other"))
-             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-             .distinct())
-    pairs = T.stored(pairs, "pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    words = T.stored(rows.join(nodes, "node", "left_semi").groupBy("node")
+    near = T.stored(shared.join(centres, "band").where(F.col("node") != F.col("other"))
+                    .groupBy("node", "other").agg(F.count("*").alias("bands")), "near")
+    wanted = near.select("node").unionByName(near.select(F.col("other").alias("node"))).distinct()
+    words = T.stored(_sifted(texts, wanted).select("node", hashes).join(wanted, "node", "left_semi").groupBy("node")
                      .agg(F.first("words").alias("words")), "pair_words")
-    links = (pairs.join(words.select(F.col("node").alias("a"), F.col("words").alias("a_words")), "a")
-             .join(words.select(F.col("node").alias("b"), F.col("words").alias("b_words")), "b")
-             .mapInArrow(_similar, "a binary, b binary"))
-    groups = components(links)
-    more = T.stored(links_between_groups(shared, centres, words, groups), "links_left")
-    if more.isEmpty():
-        return groups
-    merged = components(more).withColumnsRenamed({"node": "_group", "component": "_merged"})
-    heads = merged.select(F.col("_group").alias("node"), F.col("_group").alias("component"))
-    return (groups.unionByName(heads).distinct()
-            .join(merged, F.col("component") == F.col("_group"), "left")
-            .select("node", F.coalesce("_merged", "component").alias("component")))
+    # First only the central text that a text shares most bands with; that settles most of them.
+    best = near.groupBy("node").agg(F.max(F.struct("bands", "other")).alias("best"))
+    ends = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
+    first = T.stored(best.select("node", "best.other").select(*ends).distinct(), "first_pairs")
+    groups = components(_links(first, words))
+    rest = near.select(*ends).distinct().join(first, ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        own = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+        rest = rest.join(own, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+    rest = T.stored(rest.where("a_group <> b_group"), "pairs_apart")
+    links = T.stored(_links(rest.select("a", "b"), words).join(rest, ["a", "b"])
+                     .select(F.col("a_group").alias("a"), F.col("b_group").alias("b")), "further_links")
+    groups = _merged(groups, links)
+    return _merged(groups, T.stored(links_between_groups(shared, centres, words, groups), "links_left"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -313,23 +341,20 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, columns unchanged; null texts all stay."""
     kept = T.stored(near_duplicate_groups(documents).where("kept and node is not null")
-                    .select(F.col("doc_id").alias("_i"), F.col("node").alias("_n"),
-                            F.col("copies").alias("_c")), "kept_documents")
-    text, rows = documents["text"], kept.count()
+                    .select(F.col("doc_id").alias("_id"), "node", "copies"), "kept_documents")
+    # The document travels as one column, so that its columns may have any names.
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id"), _node(F.col("text")).alias("_node"))
+    number = kept.count()
 
     def matching(keys: DataFrame) -> DataFrame:
-        keys = T.bounded_broadcast(keys, rows, MOST_BROADCAST)
-        return documents.join(keys, documents["doc_id"].eqNullSafe(keys["_i"])
-                              & (_node(text) == keys["_n"]))
+        keys = T.bounded_broadcast(keys, number, MOST_BROADCAST)
+        return rows.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_node") == F.col("node")))
 
-    parts = [matching(kept.where("_c = 1"))]
-    repeated = kept.where("_c > 1")
+    parts = [rows.where("_node is null"), matching(kept.where("copies = 1"))]
+    repeated = kept.where("copies > 1")
     if not repeated.isEmpty():
-        parts.append(matching(repeated).dropDuplicates(["_i", "_n"]))
-    out = documents.where(text.isNull())
-    for part in parts:
-        out = out.unionByName(part.select(documents.columns))
-    return out
+        parts.append(matching(repeated).dropDuplicates(["_id", "node"]))
+    return reduce(DataFrame.unionByName, [part.select("row") for part in parts]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,12 +158,14 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def with_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """The documents with a column ``shard``; a column of that name is replaced."""
-    keyed = documents.drop("shard").withColumns(
-        {"_t1": _text_or_empty()[0], "_t2": _text_or_empty()[1]})
+    """The documents with a column ``shard``; a column of that name is replaced.
+
+    Null and empty texts are one group of equal texts. Without documents the result is empty.
+    """
+    keyed = documents.drop("shard").select(F.struct("*").alias("row"), "text", *_text_or_empty())
     size = F.octet_length(F.coalesce("text", F.lit(""))) + RECORD_BYTES
     rows = T.stored(keyed.select("_t1", "_t2", size.cast("long").alias("size")), "document_bytes")
-    return keyed.join(shard_of_texts(rows, shards), ["_t1", "_t2"]).drop("_t1", "_t2")
+    return keyed.join(shard_of_texts(rows, shards), ["_t1", "_t2"]).select("row.*", "shard")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
