@@ -163,10 +163,10 @@ def wasted_reward_audit(runs: DataFrame, transcript: DataFrame, portfolio: DataF
     """Completions and reward money per offer type, split into attributed and wasted.
 
     Types are those among instances. The total row's paid money covers every
-    completion row of the log.
+    completion row of the log; completions that name no offer belong to no type.
     """
     earned = attributed_rewards_by_type(runs)
-    paid = paid_rewards_by_type(transcript, portfolio)
+    paid = paid_rewards_by_type(transcript.where(X.offer_id_of("value").isNotNull()), portfolio)
     per_type = join_by_type(earned, paid).select(
         "offer_type", "recorded",
                 F.col("attributed_count").alias("attributed"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import attribution as A
 from offerlens.operators import campaign as C
+from offerlens.operators import offer_spend
 from offerlens.operators.cleaning import flatten_events
 from offerlens.session import new_run_dir
 from offerlens.sources import schemas
@@ -183,7 +184,7 @@ WASTED_REWARD_AUDIT_SQL = "WITH " + OFFER_INSTANCES_CTES + """,
 paid AS (
   SELECT p.offer_type, CAST(coalesce(sum(CAST(f.rewarded AS DECIMAL(18,2))), 0) AS DOUBLE) AS paid
   FROM flat f LEFT JOIN portfolio p ON f.offer_id = p.id
-  WHERE f.event = 'offer completed' GROUP BY p.offer_type
+  WHERE f.event = 'offer completed' AND f.offer_id IS NOT NULL GROUP BY p.offer_type
 ),
 per_type AS (
   SELECT i.offer_type, sum(completed_binary) AS recorded, sum(completed_after_viewing) AS attributed,
@@ -213,6 +214,35 @@ SELECT offer_type, CAST(recorded AS BIGINT) AS recorded, CAST(attributed AS BIGI
 FROM both_rows
 """
 
+SPEND_UNDER_OFFERS_SQL = "WITH " + OFFER_INSTANCES_CTES + """,
+spent AS (
+  SELECT row_number() OVER () AS id, person, CASE WHEN time = 0 THEN 0.5 ELSE time END AS hour,
+         CAST(amount AS DECIMAL(18,2)) AS amount
+  FROM flat WHERE event = 'transaction'
+),
+placed AS (
+  SELECT DISTINCT s.id, s.person, s.amount, i.offer_type
+  FROM spent s JOIN instances i ON s.person = i.person AND i.viewed_on_time = 1
+       AND i.offer_viewed_time <= s.hour AND s.hour < i.offer_end_time
+  UNION ALL
+  SELECT id, person, amount, 'all' FROM spent
+),
+labelled AS (
+  SELECT * FROM placed
+  UNION ALL
+  SELECT id, person, amount, 'none' FROM spent WHERE id NOT IN (SELECT id FROM placed WHERE offer_type <> 'all')
+),
+labels AS (
+  SELECT DISTINCT offer_type FROM instances WHERE offer_type IS NOT NULL
+  UNION ALL SELECT 'none' UNION ALL SELECT 'all'
+)
+SELECT offer_type, count(id) AS transactions, count(DISTINCT person) AS people,
+       CAST(coalesce(sum(amount), 0) AS DOUBLE) AS revenue,
+       CASE WHEN count(id) = 0 THEN 0.0 ELSE CAST(coalesce(sum(amount), 0) AS DOUBLE) / count(id) END
+         AS avg_order_size
+FROM labels LEFT JOIN labelled USING (offer_type) GROUP BY offer_type
+"""
+
 REPEAT_SENDS_SQL = """
 WITH sends AS (
   SELECT person, coalesce(value."offer id", value.offer_id) AS offer_id, count(*) AS n
@@ -312,6 +342,12 @@ def wasted_reward_audit(spark: SparkSession, folder: str) -> DataFrame:
     return C.wasted_reward_audit(runs, c.transcript, c.portfolio)
 
 
+def spend_under_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """What people spend while an offer they have seen is valid, per type, against spend under none."""
+    c = read_campaign(spark, folder)
+    return offer_spend.spend_under_offers(A.attributed_runs(c.transcript, c.portfolio), c.transcript, c.portfolio)
+
+
 def repeat_sends(spark: SparkSession, folder: str) -> DataFrame:
     """Offer sends split by whether the person received that offer once or repeatedly."""
     return C.repeat_sends(read_transcript(spark, folder))

@@ -96,3 +96,14 @@ def test_result_ignores_input_order_and_partitioning(spark, golden):
     a = sorted(C.funnel_by_type(A.attributed_runs(shuffled, portfolio)).collect())
     b = sorted(C.funnel_by_type(A.attributed_runs(transcript.coalesce(1), portfolio)).collect())
     assert a == b
+
+
+def test_reward_audit_keeps_completions_without_an_offer_apart(spark, golden):
+    portfolio, _, transcript, *_ = golden
+    odd = spark.createDataFrame([("p01", "offer completed", 40, (None, "unknown", None, 3.0)),
+                                 ("p01", "offer completed", 41, (None, None, None, 7.0))], transcript.schema)
+    log = transcript.unionByName(odd)
+    rows = {r.offer_type: r for r in
+            C.wasted_reward_audit(A.attributed_runs(log, portfolio), log, portfolio).collect()}
+    assert rows[None].paid_reward == 3.0
+    assert rows["all"].paid_reward == sum(r.paid_reward for t, r in rows.items() if t != "all") + 7.0

@@ -12,7 +12,8 @@ MODULES = ["attribution", "customers", "profiling", "segments"]
 ODD_CHECKED = {"build_offer_instances", "funnel_by_type", "reward_waste", "wasted_reward_audit",
                "orphan_instances", "event_occurrences", "build_customer_features",
                "campaign_economics_report", "people_reconciliation", "value_counts",
-               "duplicate_keys", "table_profile", "segment_box_stats", "impute_demographics"}
+               "duplicate_keys", "table_profile", "segment_box_stats", "impute_demographics",
+               "spend_under_offers"}
 
 
 def _pairs():
