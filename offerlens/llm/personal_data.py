@@ -2,7 +2,7 @@
 
 The patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 A linear-chain conditional random field over word shapes then labels the words
-around digits and at-signs, and adds spans that no pattern covers, such as phone
+around digits, at-signs and spelled-out dots, and adds spans that no pattern covers, such as phone
 numbers without a country code. It is trained from a small labelled table and
 decoded by Viterbi for many stretches of words at once.
 """
@@ -43,12 +43,43 @@ row | 12 | 15 | 300 | 17
 the @ sign and @names are no address
 room 101 and chapter 12-14 in 2003-2004
 the year 1984 was 35 years ago
+tel: [phone:020 7946 0018] or by post
+tel: [phone:020 7946 0123]
+phone: [phone:0117 496 0145] weekdays
+fax [phone:0161 496 0077] and tel [phone:0161 496 0078]
+my mobile is [phone:07700 900 461] now
+text [phone:07700 900123] after lunch
+dial [phone:555-0142] for help
+call us on [phone:1-800-555-0199] today
+ask at [phone:555.010.4431] please
+contact [email:bob at example dot com] for help
+mail [email:ann at mail dot example dot org] soon
+my address is [email:joe at example dot net]
+write [email:eve at host dot example dot com] or [email:dan(at)example.org]
+reach me: [email:sue(at)example.com]
+[email:max[at]example.org] is the owner
+user [email:lea(at)mail(dot)example(dot)com] wrote this
+[email:tom at example dot com] today
+[email:ida at example dot org] or his office
+[email:kay at host dot example dot net] and others
+look at the dot on page 3
+some*** marks&&& are%%% only*** noise&&& around%%% 0759539412582376$$$ and&&& more***
+id# 4471-22/b of ~~~ lot_17 :: x9f3 -- see /tmp/a1
+she was at home when the dot com boom began
+the red dot at the end of the line
+we met at noon and left at 5
+a dot in the middle of 12 lines
+files 001 002 003 and 004 are gone
+rows 120 340 560 and 780 were dropped
+in 1999 2000 and 2001 it rose by 10 20 and 30
+scores were 3 4 and 5 of 10
+it has 7946 words and 120 lines
 """.strip().splitlines()
 CONTEXT = 3
-TRIGGER = re.compile(r"[0-9@]|\(at\)|\[at\]")
-_WORD = re.compile(r"\S+")
+TRIGGER = re.compile(r"[0-9@]|\(at\)|\[at\]|\bdot\b")
+# Marks that no address or number contains end a word as white space does; digit groups keep their commas.
+_WORD = re.compile(r"""(?:[^\s,;|<>"{}=]|(?<=[0-9]),(?=[0-9]))+""")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 # Digits before a match are excluded since a match takes every digit that follows another.
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
@@ -83,8 +114,10 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _shape(word: str) -> str:
-    """Digits as the length of their run, letters as one ``a``, all else as it is."""
-    word = re.sub(r"[^\W\d_]+", "a", word[:64])
+    """Digits as the length of their run, letters as one ``a``, all else and the words at and dot as it is."""
+    if word in ("at", "dot"):
+        return word
+    word = re.sub(r"[^\W\d_]+", "a", word)
     return re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 9)}>", word)
 
 
@@ -107,7 +140,7 @@ class Tagger:
         for line in lines:
             words, labels = [], []
             for m in re.finditer(r"\[(email|ip|card|phone):(.*?)\](?=\s|$)|\S+", line):
-                part = (m[2] or m[0]).split()
+                part = _WORD.findall(m[2] or m[0])
                 words += part
                 labels += [KINDS.index(m[1]) + 1 if m[1] else 0] * len(part)
             data.append((_features(words), np.array(labels)))
