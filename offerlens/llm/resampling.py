@@ -33,6 +33,7 @@ PERCENT = 5
 SEED = 42
 #: Random pivots in a pass of the selection.
 PIVOTS = 15
+_SLICE = 256
 
 
 def _run_buckets(words: list[bytes]) -> np.ndarray:
@@ -41,14 +42,14 @@ def _run_buckets(words: list[bytes]) -> np.ndarray:
     # A checksum can be continued from that of the words before.
     pairs = list(map(crc32, spaced[1:], singles))
     triples = list(map(crc32, spaced[2:], pairs))
-    return np.array(singles + pairs + triples, np.int64) % BUCKETS
+    return (np.array(singles + pairs + triples, np.int64) % BUCKETS).astype(np.int16)
 
 
 def _feature_buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         found = [_run_buckets(t.split(b" ") if t else []) for t in texts.cast(pa.binary()).to_pylist()]
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0), *found]).astype(np.int16))
+        yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int16), *found]))
 
 
 def featured(documents: DataFrame, *columns: str) -> DataFrame:
@@ -75,12 +76,16 @@ def gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def _weigher(gain: np.ndarray) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    def total(buckets: pa.Array) -> np.ndarray:
+        ends = np.cumsum(buckets.value_lengths().to_numpy(zero_copy_only=False))
+        sums = np.r_[0, np.cumsum(gain[buckets.flatten().to_numpy()])]
+        return np.diff(sums[np.r_[0, ends]])
+
     def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for buckets in batches:
-            lengths = buckets.value_lengths().to_numpy(zero_copy_only=False)
-            total = np.r_[0, np.cumsum(gain[buckets.flatten().to_numpy()])]
-            ends = np.cumsum(lengths)
-            yield pa.array(total[ends] - total[ends - lengths])
+            # A few documents at a time, since a feature takes several times its size here.
+            yield pa.array(np.concatenate([np.zeros(0, np.int64), *[
+                total(buckets.slice(at, _SLICE)) for at in range(0, len(buckets), _SLICE)]]))
     return weigh
 
 
