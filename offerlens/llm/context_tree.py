@@ -29,8 +29,8 @@ from offerlens.llm import text as T
 
 #: Bytes in the longest context, and those shared by contexts that are settled together.
 DEPTH, TOP = 5, 2
-#: Entries of the model that every task holds at most, about 20 MB.
-MOST_COMMON = 600_000
+#: Entries of the model that every task holds at most, about 32 MB.
+MOST_COMMON = 1_000_000
 #: Events settled in one task, if no two bytes alone precede more.
 GROUP_EVENTS = 250_000
 #: Bytes of text that are counted at once, and that are scored at once.
@@ -207,8 +207,11 @@ def _scorer(common: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 rare = np.argsort(owner[~hit], kind="stable")
                 ends = np.r_[0, np.cumsum(np.bincount(owner[~hit], minlength=end - start))]
                 lists = pa.ListArray.from_arrays(ends.astype(np.int32), key[~hit][rare])
-                yield pa.RecordBatch.from_arrays([batch.column("row").slice(start, end - start), *sums, lists],
-                                                 ["row", "known", "base", "score", "rare"])
+                part = batch.slice(start, end - start)
+                n_tokens = part.column("tokens").value_lengths().cast(pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("learn"), n_tokens, *sums, lists],
+                    ["doc_id", "learned", "n_tokens", "known", "base", "score", "rare"])
     return score
 
 
@@ -228,10 +231,9 @@ def scored(documents: DataFrame, learn: Column) -> DataFrame:
     # Keys of tokens are negative and those of events are not, so one table holds both.
     hashes = F.transform(F.array_append("_tokens", F.lit("")),
                          lambda t: F.xxhash64(t).bitwiseOR(F.lit(-1 << 63)))
-    rows = T.stored(rows.select(
-        "doc_id", "learn", F.monotonically_increasing_id().alias("row"), hashes.alias("tokens"),
-        F.concat(F.lit("\n" * DEPTH), F.array_join("_tokens", " "), F.lit("\n")).cast("binary").alias("bytes")),
-        "tokens")
+    rows = rows.select(
+        "doc_id", "learn", hashes.alias("tokens"),
+        F.concat(F.lit("\n" * DEPTH), F.array_join("_tokens", " "), F.lit("\n")).cast("binary").alias("bytes"))
     counts = T.stored(rows.select("learn", "tokens", "bytes")
                       .mapInArrow(_count, "key bigint, uses bigint, n bigint")
                       .groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n")), "counts")
@@ -245,16 +247,16 @@ def scored(documents: DataFrame, learn: Column) -> DataFrame:
     model = T.stored(of_words.unionByName(of_events), "model")
     common = _commonest(model, MOST_COMMON).select("key", "known", "base", "score").toArrow()
     sums = ["known", "base", "score"]
-    partly = T.stored(rows.select("row", "tokens", "bytes").mapInArrow(
-        _scorer(common), "row bigint, known double, base double, score double, rare array<bigint>"),
-        "partial_scores")
-    rest = (partly.select("row", F.explode("rare").alias("key")).groupBy("row", "key").count()
-            .join(model, "key").select("row", *[(F.col("count") * F.col(c)).alias(c) for c in sums]))
-    found = partly.select("row", *sums).unionByName(rest).groupBy("row").agg(*[F.sum(c).alias(c) for c in sums])
-    return rows.select("row", "doc_id", "learn", F.size("tokens").cast("long").alias("n_tokens")).join(
-        found, "row").select("doc_id", F.col("learn").alias("learned"), "n_tokens",
-                             F.col("known").cast("long").alias("n_known"), F.lit(total).alias("train_tokens"),
-                             F.col("base").alias("base_score"), "score")
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
+    partly = T.stored(rows.mapInArrow(_scorer(common), f"""doc_id {doc_id}, learned boolean, n_tokens bigint,
+        known double, base double, score double, rare array<bigint>""")
+                      .withColumn("row", F.monotonically_increasing_id()), "partial_scores")
+    rest = partly.select("row", F.explode("rare").alias("key")).join(model, "key").select("row", *sums)
+    own = ["doc_id", "learned", "n_tokens"]
+    found = partly.select("row", *sums, *own).unionByName(rest, allowMissingColumns=True).groupBy("row").agg(
+        *[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in own])
+    return found.select(*own, F.col("known").cast("long").alias("n_known"), F.lit(total).alias("train_tokens"),
+                        F.col("base").alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
