@@ -16,7 +16,7 @@ from offerlens.operators import attribution as A
 from offerlens.operators import customers as U
 from offerlens.operators import late_events as L
 from offerlens.operators.cleaning import flatten_events
-from offerlens.session import new_run_dir
+from offerlens.session import new_run_dir, stored
 from offerlens.sources import schemas, versioned
 from offerlens.sources.tables import read_campaign, read_late_lines
 
@@ -29,7 +29,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
 
     Returns the event table. Rerunning with the same lines adds nothing.
     """
-    parsed = L.parse_late_lines(L.unique_lines(lines))
+    # Both tables are written from the parsed lines, so these are stored first.
+    parsed = stored(L.parse_late_lines(L.unique_lines(lines)), "parsed_lines")
     events = L.valid_events(parsed)
     versioned.append_new(spark, f"{out_dir}/{LATE_EVENTS}", events, ["file_name", "line_no"])
     versioned.append_new(spark, f"{out_dir}/{QUARANTINE}", L.quarantined(parsed),
@@ -48,6 +49,13 @@ def _late_flat(spark: SparkSession, folder: str, base: str) -> DataFrame:
     return L.as_flat_events(ingest_lines(spark, read_late_lines(spark, folder), base))
 
 
+def features_with_late_events(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Member features over the log plus its valid late events, which are ingested beneath ``out_dir``."""
+    c = read_campaign(spark, folder)
+    log = flatten_events(c.transcript).unionByName(_late_flat(spark, folder, out_dir))
+    return U.build_customer_features(c.profiles, A.attributed_runs_from_events(log, c.portfolio), log)
+
+
 def refresh_instances(spark: SparkSession, table: str, log: DataFrame, late: DataFrame,
                       portfolio: DataFrame) -> DataFrame:
     """Upsert the offer instances of the (person, offer) pairs that ``late`` events name.

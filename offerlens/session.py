@@ -70,6 +70,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df, name: str):
+    """Write ``df`` to a new shared folder and return the table read back, for results used more than once."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Cut the lineage of ``df`` by a reliable checkpoint in the shared folder, then cache it.
 
