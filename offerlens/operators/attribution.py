@@ -58,22 +58,32 @@ def offer_events(flat_events: DataFrame) -> DataFrame:
         .select("person", "offer_id", "event", "time")
 
 
-def stage_runs(offers_events: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """Run-length encoded stage events.
+def hour_counts(offers_events: DataFrame) -> DataFrame:
+    """Events per (person, offer_id, event, time) as ``n``, all that pairing needs to know of them."""
+    return offers_events.groupBy("person", "offer_id", "event", "time").agg(F.count(F.lit(1)).alias("n"))
 
-    One row per (person, offer_id, event, time) with ``n`` events at that hour,
-    ``start`` the ordinal of the first of them and ``total`` the number of
-    events of that kind for the (person, offer). The output is hash-partitioned
-    by (person, offer_id), which every later step reuses.
+
+def stage_runs(offers_events: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Run-length encoded stage events, see :func:`counted_runs`.
 
     With ``among``, distinct people or (person, offer_id) pairs, only theirs are
     returned. Events are counted before they meet these keys, so an account with
     very many events brings at most one row per hour to the join.
     """
-    counted = (offers_events.groupBy("person", "offer_id", "event", "time")
-               .agg(F.count(F.lit(1)).alias("n")))
+    counted = hour_counts(offers_events)
     if among is not None:
         counted = counted.join(among, among.columns, "left_semi")
+    return counted_runs(counted)
+
+
+def counted_runs(counted: DataFrame) -> DataFrame:
+    """Give the counted events of each hour their ordinals.
+
+    One row per (person, offer_id, event, time) with ``n`` events at that hour,
+    ``start`` the ordinal of the first of them and ``total`` the number of
+    events of that kind for the (person, offer). The output is hash-partitioned
+    by (person, offer_id), which every later step reuses.
+    """
     counted = counted.repartition(*KEY)
     by_stage = Window.partitionBy("person", "offer_id", "event")
     running = by_stage.orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)

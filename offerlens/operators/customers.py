@@ -191,6 +191,12 @@ def build_customer_features(profiles: DataFrame, runs: DataFrame,
     return customer_features(customer_summary(profiles, person_measures(runs, flat_events)))
 
 
+def features_from_totals(profiles: DataFrame, runs: DataFrame, spend: DataFrame) -> DataFrame:
+    """The feature table from instance runs and each person's ``total_amount`` and ``transactions_num``."""
+    offers = person_offer_measures(runs).drop("total_amount", "transactions_num")
+    return customer_features(customer_summary(profiles, offers.join(spend, "person", "full")))
+
+
 def customers_without_offers(flat_events: DataFrame, profiles: DataFrame) -> DataFrame:
     """People of the log none of whose rows is an offer event naming an offer."""
     has_offer = F.col("event").isin(*X.OFFER_EVENTS) & F.col("offer_id").isNotNull()

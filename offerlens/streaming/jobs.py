@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 from offerlens.functions import expressions as X
 from offerlens.operators import attribution as A
 from offerlens.operators import campaign as C
+from offerlens.operators import customers as U
 from offerlens.operators import late_events as L
 from offerlens.operators.cleaning import flatten_events
 from offerlens.session import new_run_dir
 from offerlens.sources import schemas, versioned
-from offerlens.sources.tables import TABLE_SCHEMAS, read_portfolio, table_path
+from offerlens.sources.tables import TABLE_SCHEMAS, read_portfolio, read_profiles, table_path
 
 SPEND_SCHEMA = "person string, total_amount double, transactions_num bigint"
+HOURS_SCHEMA = "person string, offer_id string, event string, time int, n bigint"
+TOTALS_SCHEMA = f"person string, amount {X.MONEY}, transactions_num bigint"
 FUNNEL_SCHEMA = "offer_type string, received bigint, viewed bigint, attributed bigint"
 
 
@@ -133,6 +136,58 @@ def stream_funnel_by_type(spark: SparkSession, folder: str, out_dir: str | None
     return versioned.read_latest(spark, result, _schema(spark, FUNNEL_SCHEMA))
 
 
+def _carried(new: DataFrame, path: str, batch_id: int, schema: str, sums: dict[str, str]) -> DataFrame:
+    """Add a micro-batch's sums to those of the batches before it, and store the result as this batch's.
+
+    A batch that is run again starts from the same earlier result, so nothing counts twice.
+    """
+    spark = new.sparkSession
+    if batch_id:
+        new = new.unionByName(spark.read.schema(schema).parquet(_batch_folder(path, batch_id - 1)))
+    keys = [c for c in new.columns if c not in sums]
+    added = new.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
+    added.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+    return spark.read.schema(schema).parquet(_batch_folder(path, batch_id))
+
+
+def stream_customer_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The member feature table, kept current as the event log streams in.
+
+    Between micro-batches only counts of offer events by hour and each person's spend
+    are kept, so the log is read once. Late events change these counts like any
+    others, and the members whom a batch names are computed anew from them.
+    """
+    base = out_dir or new_run_dir(spark, "stream_customer_features")
+    table, portfolio, profiles = f"{base}/customers", read_portfolio(spark, folder), read_profiles(spark, folder)
+    if not versioned.versions(spark, table):
+        nothing = spark.createDataFrame([], schemas.FLAT_EVENTS)
+        versioned.write_next(U.build_customer_features(
+            profiles, A.attributed_runs_from_events(nothing, portfolio), nothing), table)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        is_txn = F.col("event") == F.lit(X.TRANSACTION)
+        spent = batch.groupBy("person").agg(
+            F.coalesce(F.sum(F.when(is_txn, F.col("amount")).cast(X.MONEY)), F.lit(0)).cast(X.MONEY).alias("amount"),
+            X.count_where(is_txn).alias("transactions_num"))
+        hours = _carried(A.hour_counts(A.offer_events(batch)), f"{base}/hours", batch_id, HOURS_SCHEMA,
+                         {"n": "bigint"})
+        totals = _carried(spent, f"{base}/totals", batch_id, TOTALS_SCHEMA,
+                          {"amount": X.MONEY, "transactions_num": "bigint"})
+        touched = batch.select("person").distinct()
+        runs = A.attribute(A.instance_runs(A.counted_runs(hours.join(touched, "person", "left_semi"))), portfolio)
+        spend = totals.join(touched, "person", "left_semi").select(
+            "person", F.col("amount").cast("double").alias("total_amount"), "transactions_num")
+        members = profiles.join(touched.withColumnRenamed("person", "id"), "id", "left_semi")
+        versioned.upsert(spark, table, schemas.CUSTOMER_FEATURES, U.features_from_totals(members, runs, spend),
+                         touched, ["person"])
+        batch.unpersist()
+
+    _run(flatten_events(read_stream(spark, folder, "transcript")).writeStream.foreachBatch(step),
+         f"{base}/_checkpoint")
+    return versioned.read_latest(spark, table, schemas.CUSTOMER_FEATURES)
+
+
 def stream_ingest_late_events(spark: SparkSession, folder: str, out_dir: str | None = None
                               ) -> DataFrame:
     """Late-line ingest over the landing table as a stream, with quarantine and restart."""

@@ -1,5 +1,11 @@
 """Streaming jobs end in the same tables as their batch counterparts."""
 
+import os
+import shutil
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from spark_helpers import assert_same_rows, duck_for, scale_dir
 from offerlens.plans import attribution as PA
 from offerlens.plans import customers as PC
@@ -37,3 +43,26 @@ def test_refresh_equals_full_rebuild(spark):
     full = A.expand_instances(A.attributed_runs_from_events(
         flatten_events(c.transcript).unionByName(late), c.portfolio))
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_features_survive_a_stop_between_batches(spark, tmp_path, monkeypatch):
+    folder, upsert, calls = scale_dir("sf0.001"), SJ.versioned.upsert, []
+    for name in ("portfolio", "member_profiles"):
+        shutil.copy(os.path.join(folder, f"{name}.parquet"), tmp_path)
+    log = spark.read.parquet(os.path.join(folder, "transcript.parquet"))
+    log.repartition(3).write.parquet(str(tmp_path / "transcript.parquet"))
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped for the test")
+        return upsert(*args)
+
+    monkeypatch.setattr(SJ.versioned, "upsert", stopping)
+    with pytest.raises(StreamingQueryException):
+        SJ.stream_customer_features(spark, str(tmp_path), str(tmp_path / "out"))
+    got = SJ.stream_customer_features(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(calls) == 4
+    want = PC.customer_features(spark, folder)
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
