@@ -1,17 +1,21 @@
-"""Benchmark decontamination by direct lookup of word runs.
+"""Benchmark decontamination by winnowing.
 
 A passage counts as shared when ``window`` consecutive words of a benchmark item
-stand in a document. Every run of ``window`` words is looked up by a hash of all
-its words. Before that, runs are sifted by a fingerprint, the smallest hash of
-their word 5-grams: equal runs have equal fingerprints, so no shared passage is
-missed. Where hits overlap, each word counts once.
-
-Everything runs as DataFrame operations; a document's runs are made, hashed and
+stand in a document. The fingerprint of a run of ``window`` words is the smallest
+hash of its word 5-grams. Neighbouring runs mostly share that 5-gram, so a document
+keeps it once for each place where it stands. Equal runs have equal fingerprints:
+whatever passage is shared, a kept fingerprint leads to it. Where a fingerprint of
+the benchmark is met, the hit is extended to the full runs around it, and these are
+compared by a hash of all their words. Where hits overlap, each word counts once.
+
+Everything runs as DataFrame operations; a document's fingerprints are made and
 looked up within one stage, and only hits are shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,46 +25,64 @@ WINDOW = 10
 GRAM = 5
 #: Benchmark fingerprints are broadcast up to this many rows, about 200 MB; beyond, they are joined by a shuffle.
 MOST_BROADCAST = 4_000_000
+#: Fingerprints that stand for a document's own row, and for a 5-gram kept before. A run that
+#: happens to have one of them is told apart by its full hash.
+_ROW, _KEPT = 0, -1
 
 
-def _run(hashes: Column, start: Column, length: int) -> Column:
-    """Fingerprint and full hash of the ``length`` words from ``start``.
+def _long(value: int) -> Column:
+    return F.lit(value).cast("long")
 
-    The words are uniform 64-bit hashes already, so a gram is told by their
-    exclusive or after one more shift for each place.
-    """
-    at = [F.coalesce(F.get(hashes, start + j), F.lit(0).cast("long")) for j in range(length)]
+
+def _gram(hashes: Column, start: Column, length: int) -> Column:
+    """A hash of ``length`` words: the exclusive or of their uniform hashes, each shifted by its place."""
+    word = [F.coalesce(F.get(hashes, start + t), _long(0)) for t in range(length)]
+    return reduce(Column.bitwiseXOR, [F.shiftleft(w, t) if t else w for t, w in enumerate(word)])
+
+
+def _grams(hashes: Column, start: Column, length: int) -> list[Column]:
+    """The hashes of all 5-grams in the run of ``length`` words, or of the whole run if it is shorter."""
     k = min(GRAM, length)
-    grams = []
-    for j in range(length - k + 1):
-        gram = at[j]
-        for t in range(1, k):
-            gram = gram.bitwiseXOR(F.shiftleft(at[j + t], t))
-        grams.append(gram)
-    return F.struct(F.lit(length).alias("length"),
-                    (F.least(*grams) if len(grams) > 1 else grams[0]).alias("fingerprint"),
-                    F.xxhash64(F.lit(length), *at).alias("run"))
+    return [_gram(hashes, start + j, k) for j in range(length - k + 1)]
+
+
+def _least(columns: list[Column]) -> Column:
+    return F.least(*columns) if len(columns) > 1 else columns[0]
+
+
+def _run(hashes: Column, start: Column, length: int) -> Column:
+    """A hash of all words of a run and their number."""
+    return F.xxhash64(F.lit(length), *[F.coalesce(F.get(hashes, start + j), _long(0)) for j in range(length)])
 
 
-def _runs(df: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame:
-    """Every run of each given length in the array column ``_h``, with its start.
+def _fingerprints(df: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame:
+    """The fingerprints of the word hashes ``_h``, for runs of each given length.
 
-    Each row of ``df`` also yields one marker of length 0 that starts at -1.
+    ``start`` is the first run that has the fingerprint at this place, and ``near``
+    the words of all runs that may. Each row of ``df`` also yields one of length 0.
     """
-    last = F.greatest(F.size("_h") - min(lengths), F.lit(-1))
-    starts = df.select(*keys, "_h", F.explode(F.sequence(F.lit(-1), last)).alias("start"))
     start, h = F.col("start"), F.col("_h")
-    marker = F.struct(F.lit(0).alias("length"), F.lit(0).cast("long").alias("fingerprint"),
-                      F.lit(0).cast("long").alias("run"))
-    if len(lengths) == 1:
-        found = _run(h, start, lengths[0])
-        return starts.select(*keys, "start", *[
-            F.when(start < 0, marker[f]).otherwise(found[f]).alias(f)
-            for f in ("length", "fingerprint", "run")])
-    fits = [F.when((start >= 0) & (start + n <= F.size("_h")), _run(h, start, n)) for n in lengths]
-    return (starts.select(*keys, "start", F.explode(F.array(F.when(start < 0, marker), *fits))
-                          .alias("r"))
-            .where(F.col("r").isNotNull()).select(*keys, "start", "r.*"))
+    last = F.greatest(F.size(h) - min(lengths), F.lit(-1))
+    columns, found = [], []
+    for n in lengths:
+        *shared, right = _grams(h, start, n)
+        columns.append(right.alias(f"_right{n}"))
+        fresh, smallest = F.lit(True), F.col(f"_right{n}")
+        if shared:
+            # The smallest 5-gram, the last one of equals, is another than in the run before if that one
+            # has left or a new one is as small.
+            columns += [_least(shared).alias(f"_shared{n}"), _gram(h, start - 1, GRAM).alias(f"_left{n}")]
+            both = F.col(f"_shared{n}")
+            fresh = (start == 0) | (F.col(f"_left{n}") < both) | (smallest <= both)
+            smallest = F.least(both, smallest)
+        own = F.when(start < 0, _long(_ROW if n == lengths[0] else _KEPT))
+        found.append(F.struct(F.when(start < 0, 0).otherwise(n).alias("length"),
+                              own.when(fresh, smallest).otherwise(_long(_KEPT)).alias("fingerprint")))
+    rows = df.select(*keys, "_h", F.explode(F.sequence(F.lit(-1), last)).alias("start")).select(
+        *keys, "_h", "start", *columns)
+    rows = rows.select(*keys, "_h", "start", (found[0] if len(found) == 1 else F.explode(F.array(*found))).alias("r"))
+    return rows.select(*keys, "start", "r.length", "r.fingerprint", F.slice(
+        h, F.greatest(start, F.lit(0)) + 1, 2 * F.col("r.length")).alias("near"))
 
 
 def benchmark_runs(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -76,31 +98,38 @@ def benchmark_runs(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     found = items.where(n > 0).select(
         "item_id", "_h", length.alias("_n"),
         F.explode(F.sequence(F.lit(0), n - length)).alias("start"))
-    run = F.coalesce(*[F.when(F.col("_n") == k, _run(F.col("_h"), F.col("start"), k))
-                       for k in lengths])
-    return found.select("item_id", run.alias("r")).select("item_id", "r.*").distinct()
+    h, start = F.col("_h"), F.col("start")
+    of_length = lambda value: F.coalesce(*[F.when(F.col("_n") == k, value(k)) for k in lengths])
+    return found.select("item_id", F.col("_n").alias("length"),
+                        of_length(lambda k: _least(_grams(h, start, k))).alias("fingerprint"),
+                        of_length(lambda k: _run(h, start, k)).alias("run")).distinct()
 
 
 def shared_runs(documents: DataFrame, runs: DataFrame) -> DataFrame:
     """Where the given benchmark runs stand in the documents.
 
-    One row per (doc_id, text, start, run), and for every document one more row of
-    length 0 with its number of words. ``_t`` is a hash of the text, so that rows
-    which share an id but not a text stay apart.
+    Rows of (doc_id, text, start, run), of which some may come twice, and for every
+    document one more row of length 0 with its number of words. ``_t`` is a hash of
+    the text, so that rows which share an id but not a text stay apart.
     """
-    lengths = sorted(r.length for r in runs.select("length").distinct().collect())
+    lengths = sorted(r.length for r in runs.select("length").distinct().collect()) or [WINDOW]
     hashes = documents.select("doc_id", F.xxhash64("text").alias("_t"),
                               T.word_hashes(F.col("text")).alias("_h")) \
         .withColumn("n_words", F.size("_h"))
-    zero = F.lit(0).cast("long")
-    marker = documents.sparkSession.range(1).select(zero.alias("fingerprint"), zero.alias("run"))
-    wanted = runs.select("fingerprint", "run").distinct().unionByName(marker)
+    own = documents.sparkSession.range(1).select(_long(_ROW).alias("value"))
+    wanted = lambda column: T.bounded_broadcast(
+        runs.select(F.col(column).alias("value")).distinct().unionByName(own).withColumnRenamed("value", column),
+        rows, MOST_BROADCAST)
     rows = runs.count()
-    prints = T.bounded_broadcast(wanted.select("fingerprint").distinct(), rows, MOST_BROADCAST)
-    wanted = T.bounded_broadcast(wanted, rows, MOST_BROADCAST)
-    return (_runs(hashes, ["doc_id", "_t", "n_words"], lengths or [WINDOW])
-            .join(prints, "fingerprint", "left_semi")
-            .join(wanted, ["fingerprint", "run"], "left_semi")
+    met = _fingerprints(hashes, ["doc_id", "_t", "n_words"], lengths).join(
+        wanted("fingerprint"), "fingerprint", "left_semi")
+    length, near, at = F.col("length"), F.col("near"), F.col("at")
+    last = F.when(length == 0, 0).otherwise(F.least(
+        F.greatest(length - GRAM, F.lit(0)), F.size(near) - length))
+    full = F.coalesce(F.when(length == 0, _long(_ROW)), *[F.when(length == n, _run(near, at, n)) for n in lengths])
+    return (met.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+            .select("doc_id", "_t", "n_words", (F.col("start") + at).alias("start"), "length", full.alias("run"))
+            .join(wanted("run"), "run", "left_semi")
             .select("doc_id", "_t", "n_words", "start", "length", "run"))
 
 

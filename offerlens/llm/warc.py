@@ -26,6 +26,8 @@ LEAST_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 4_000
 MOST_BROADCAST = 500_000
 END = "\r\n"
+#: The profile of revisits that stand for an equal payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _PART = ("record_id string, type string, refers_to string, segment int, total bigint, "
          "block binary")
 
@@ -67,7 +69,7 @@ def write_pages(pages: DataFrame, path: str) -> None:
                          ["_t1", "_t2"], "left")
     revisit = F.col("_first").isNotNull() & (F.col("_first") != F.col("id"))
     block = F.when(revisit, F.lit("")).otherwise(_http(F.col("html")))
-    parts = (records.select("id", "url", F.when(revisit, F.col("_first")).alias("_first"),
+    parts = (records.select("id", "url", F.sha2("html", 256).alias("digest"), F.when(revisit, F.col("_first")).alias("_first"),
                             block.alias("block"))
              .select("*", F.octet_length("block").alias("total"),
                      F.posexplode(_pieces(F.col("block"), SEGMENT_CHARS)).alias("at", "part"),
@@ -84,8 +86,11 @@ def write_pages(pages: DataFrame, path: str) -> None:
         .otherwise(F.concat(line("WARC-Type", F.when(F.col("_first").isNull(), "response")
                                  .otherwise("revisit")),
                             line("WARC-Record-ID", F.col("id")), line("WARC-Target-URI", F.col("url")),
-                            optional(F.col("_first").isNotNull(),
-                                     line("WARC-Refers-To", F.col("_first"))))),
+                            line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
+                            F.when(F.col("_first").isNull(), line(
+                                "Content-Type", F.lit("application/http; msgtype=response")))
+                            .otherwise(F.concat(line("WARC-Profile", F.lit(SAME_PAYLOAD)),
+                                                line("WARC-Refers-To", F.col("_first")))))),
         line("WARC-Date", F.lit("1970-01-01T00:00:00Z")),
         optional(many, line("WARC-Segment-Number", at + 1)),
         optional(many & (at + 1 == F.col("n")), line("WARC-Segment-Total-Length", F.col("total"))),

@@ -69,6 +69,27 @@ def test_contamination_matches_a_plain_search(spark):
     assert {r.doc_id for r in clean.collect()} == {r.doc_id for r in found if not r.contaminated}
 
 
+def test_winnowing_finds_every_run_where_words_repeat(spark):
+    # Made-up words of one letter, so that equal 5-grams follow each other closely.
+    rng = np.random.default_rng(5)
+    text = lambda n: " ".join(rng.choice(list("ab"), n))
+    items = [text(n) for n in (10, 11, 14, 30)] + ["a " * 25]
+    docs = [text(n) for n in rng.integers(1, 60, 60)] + ["a " * 40, "b a " * 30]
+    found = decontamination.contamination(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id int, text string")).collect()
+    for r in found:
+        words, hit, named = docs[r.doc_id].split(), set(), set()
+        for i, item in enumerate(items):
+            item = item.split()
+            runs = {tuple(item[j:j + 10]) for j in range(len(item) - 9)}
+            for j in range(len(words) - 9):
+                if tuple(words[j:j + 10]) in runs:
+                    hit |= set(range(j, j + 10))
+                    named.add(str(i))
+        assert (r.n_hit, r.items) == (len(hit), sorted(named))
+
+
 def test_near_duplicates_keep_one_of_each_group(spark):
     docs = _documents(spark, _odd_texts())
     docs = docs.unionByName(docs.where("doc_id in (5, 9)"))
