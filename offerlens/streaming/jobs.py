@@ -3,7 +3,8 @@
 Each job reads its table as a file stream with a declared schema, keeps a
 checkpoint beneath its output folder, and runs until the available input is
 consumed (``availableNow``). A stop and restart with the same checkpoint
-resumes where it stopped. Sinks are idempotent per micro-batch: a re-run
+resumes where it stopped. A backlog is read in a few large micro-batches,
+because a micro-batch may rewrite all rows of the kept tables. Sinks are idempotent per micro-batch: a re-run
 batch overwrites its own ``batch=<id>`` folder or rewrites the same snapshot,
 so no row is lost or doubled.
 
@@ -15,6 +16,7 @@ attribution code as the batch job, so the final table equals the batch result.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +37,28 @@ HOURS_SCHEMA = "person string, offer_id string, event string, time int, n bigint
 TOTALS_SCHEMA = f"person string, amount {X.MONEY}, transactions_num bigint"
 FUNNEL_SCHEMA = "offer_type string, received bigint, viewed bigint, attributed bigint"
 
+#: Micro-batches that a table's files are dealt over when all of them are waiting, about.
+BACKLOG_BATCHES = 3
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1
+
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
                 ) -> DataFrame:
     """A table of the campaign folder as a file stream with its declared schema.
 
     The stream watches the folder and picks up the table's files (``name.parquet``,
-    or parts of a ``name.parquet`` folder) as they land, oldest first.
+    or parts of a ``name.parquet`` folder) as they land, oldest first. Unless
+    ``files_per_batch`` is given, it grows with the number of files, so that the
+    work on the kept tables grows with the input and not with its square.
     """
     path = table_path(folder, name)
     fs, p = versioned._fs(spark, path)
+    in_parts = fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    if files_per_batch is None:
+        files = len(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).inputFiles()) if in_parts else 1
+        files_per_batch = max(1, math.ceil(files / BACKLOG_BATCHES))
     reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
               .option("maxFilesPerTrigger", files_per_batch))
-    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+    if in_parts:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
 

@@ -66,3 +66,23 @@ def test_features_survive_a_stop_between_batches(spark, tmp_path, monkeypatch):
     want = PC.customer_features(spark, folder)
     assert got.columns == want.columns
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def in_parts(spark, folder, name, parts, out):
+    """The tables of ``folder`` in ``out``, the named one dealt over many files."""
+    for table in ("portfolio", "member_profiles"):
+        shutil.copy(os.path.join(folder, f"{table}.parquet"), out)
+    rows = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    rows.repartition(parts).write.parquet(str(out / f"{name}.parquet"))
+    return str(out)
+
+
+@pytest.mark.parametrize("job, name, want", [
+    (SJ.stream_customer_spend, "transcript", PC.customer_spend)])
+def test_a_backlog_of_many_files_takes_few_batches(spark, tmp_path, job, name, want):
+    folder, out = scale_dir("sf0.001"), tmp_path / "out"
+    got = job(spark, in_parts(spark, folder, name, 7, tmp_path), str(out))
+    assert 1 < len([f for f in os.listdir(out / "_checkpoint" / "commits") if f.isdigit()]) <= 3
+    want = want(spark, folder)
+    assert sorted(map(tuple, got.select(want.columns).collect()), key=repr) == \
+        sorted(map(tuple, want.collect()), key=repr)
