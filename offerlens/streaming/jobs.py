@@ -28,6 +28,7 @@ from offerlens.operators import campaign as C
 from offerlens.operators import customers as U
 from offerlens.operators import late_events as L
 from offerlens.operators.cleaning import flatten_events
+from offerlens.plans.late_events import ingest_lines
 from offerlens.session import new_run_dir
 from offerlens.sources import schemas, versioned
 from offerlens.sources.tables import TABLE_SCHEMAS, read_portfolio, read_profiles, table_path
@@ -206,11 +207,7 @@ def stream_ingest_late_events(spark: SparkSession, folder: str, out_dir: str | N
     lines = read_stream(spark, folder, "transcript_late")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        parsed = L.parse_late_lines(L.unique_lines(batch))
-        versioned.append_new(spark, f"{base}/late_events", L.valid_events(parsed),
-                             ["file_name", "line_no"])
-        versioned.append_new(spark, f"{base}/quarantine", L.quarantined(parsed),
-                             ["file_name", "line_no"])
+        ingest_lines(spark, batch, base)
 
     _run(lines.writeStream.foreachBatch(step), f"{base}/_checkpoint")
     schema = L.valid_events(L.parse_late_lines(
