@@ -109,6 +109,24 @@ def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
+def _add_hours(batch: DataFrame, path: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store a micro-batch's offer events, counted by hour; returns these counts and those of all batches.
+
+    An hour whose events came in several batches has several rows in the latter.
+    A batch that is run again overwrites its own counts.
+    """
+    spark = batch.sparkSession
+    A.hour_counts(A.offer_events(batch)).write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+    counts = spark.read.schema(HOURS_SCHEMA)
+    return counts.parquet(_batch_folder(path, batch_id)), counts.parquet(path).drop("batch")
+
+
+def _runs(hours: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Attributed instance runs of counts by hour that may be spread over several rows."""
+    counted = hours.groupBy("person", "offer_id", "event", "time").agg(F.sum("n").alias("n"))
+    return A.attribute(A.instance_runs(A.counted_runs(counted)), portfolio)
+
+
 def _instance_batches(spark: SparkSession, folder: str, base: str, on_update) -> None:
     """Append each micro-batch's offer events and upsert the instances of the touched pairs."""
     portfolio = read_portfolio(spark, folder)
@@ -138,13 +156,14 @@ def stream_funnel_by_type(spark: SparkSession, folder: str, out_dir: str | None
                           ) -> DataFrame:
     """Per-type funnel rewritten in complete form after every micro-batch."""
     base = out_dir or new_run_dir(spark, "stream_funnel_by_type")
-    result = f"{base}/funnel"
+    portfolio, result = read_portfolio(spark, folder), f"{base}/funnel"
 
-    def publish(instances: DataFrame) -> None:
-        runs = instances.withColumn("instances", F.lit(1).cast("long"))
-        versioned.write_next(C.funnel_by_type(runs), result)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        _, hours = _add_hours(batch, f"{base}/hours", batch_id)
+        versioned.write_next(C.funnel_by_type(_runs(hours, portfolio)), result)
 
-    _instance_batches(spark, folder, base, publish)
+    _run(flatten_events(read_stream(spark, folder, "transcript")).writeStream.foreachBatch(step),
+         f"{base}/_checkpoint")
     return versioned.read_latest(spark, result, _schema(spark, FUNNEL_SCHEMA))
 
 
