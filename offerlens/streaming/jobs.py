@@ -9,8 +9,8 @@ batch overwrites its own ``batch=<id>`` folder or rewrites the same snapshot,
 so no row is lost or doubled.
 
 Offer instances depend on the whole ordinal history of a (person, offer), so
-the instance stream appends events to an event table and, per micro-batch,
-recomputes and upserts only the pairs that batch touched. This is the same
+the instance stream keeps every batch's offer events as counts by hour and, per
+micro-batch, recomputes and upserts only the pairs that batch touched. This is the same
 attribution code as the batch job, so the final table equals the batch result.
 """
 
@@ -127,29 +127,21 @@ def _runs(hours: DataFrame, portfolio: DataFrame) -> DataFrame:
     return A.attribute(A.instance_runs(A.counted_runs(counted)), portfolio)
 
 
-def _instance_batches(spark: SparkSession, folder: str, base: str, on_update) -> None:
-    """Append each micro-batch's offer events and upsert the instances of the touched pairs."""
-    portfolio = read_portfolio(spark, folder)
-    events_dir, table = f"{base}/events", f"{base}/instances"
-    flat = flatten_events(read_stream(spark, folder, "transcript"))
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(events_dir, batch_id))
-        log = spark.read.schema(schemas.FLAT_EVENTS).parquet(events_dir)
-        touched = A.offer_events(batch).select(*A.KEY).distinct()
-        changed = A.expand_instances(A.attributed_runs_from_events(log, portfolio, touched))
-        versioned.upsert(spark, table, schemas.OFFER_INSTANCES, changed, touched, A.KEY)
-        on_update(versioned.read_latest(spark, table, schemas.OFFER_INSTANCES))
-
-    _run(flat.writeStream.foreachBatch(step), f"{base}/_checkpoint")
-
-
 def stream_offer_instances(spark: SparkSession, folder: str, out_dir: str | None = None
                            ) -> DataFrame:
     """Offer instances maintained as events stream in; late events revise their pairs."""
     base = out_dir or new_run_dir(spark, "stream_offer_instances")
-    _instance_batches(spark, folder, base, lambda instances: None)
-    return versioned.read_latest(spark, f"{base}/instances", schemas.OFFER_INSTANCES)
+    portfolio, table = read_portfolio(spark, folder), f"{base}/instances"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        new, hours = _add_hours(batch, f"{base}/hours", batch_id)
+        touched = new.select(*A.KEY).distinct()
+        changed = A.expand_instances(_runs(hours.join(touched, A.KEY, "left_semi"), portfolio))
+        versioned.upsert(spark, table, schemas.OFFER_INSTANCES, changed, touched, A.KEY)
+
+    _run(flatten_events(read_stream(spark, folder, "transcript")).writeStream.foreachBatch(step),
+         f"{base}/_checkpoint")
+    return versioned.read_latest(spark, table, schemas.OFFER_INSTANCES)
 
 
 def stream_funnel_by_type(spark: SparkSession, folder: str, out_dir: str | None = None

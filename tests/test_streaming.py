@@ -82,7 +82,8 @@ def in_parts(spark, folder, name, parts, out):
     (SJ.stream_flat_events, "transcript", PC.read_event_log),
     (SJ.stream_customer_features, "transcript", PC.customer_features),
     (SJ.stream_ingest_late_events, "transcript_late", LE.ingest_late_events),
-    (SJ.stream_funnel_by_type, "transcript", PA.funnel_by_type)])
+    (SJ.stream_funnel_by_type, "transcript", PA.funnel_by_type),
+    (SJ.stream_offer_instances, "transcript", PA.build_offer_instances)])
 def test_a_backlog_of_many_files_takes_few_batches(spark, tmp_path, job, name, want):
     folder, out = scale_dir("sf0.001"), tmp_path / "out"
     got = job(spark, in_parts(spark, folder, name, 7, tmp_path), str(out))
