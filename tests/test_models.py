@@ -144,3 +144,8 @@ def test_saved_model_assigns_the_same_segments(spark):
     again = model.transform(customer_features(spark, folder)).select("person", "segments")
     assert members.count() == again.count() > 0
     assert members.select("person", "segments").exceptAll(again).isEmpty()
+
+
+def test_silhouettes_pair_blocks_without_copying_points(six):
+    plan = S.silhouette_scores(six, six)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
