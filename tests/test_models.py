@@ -149,3 +149,16 @@ def test_saved_model_assigns_the_same_segments(spark):
 def test_silhouettes_pair_blocks_without_copying_points(six):
     plan = S.silhouette_scores(six, six)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" in plan and "Generate" not in plan
+
+
+def test_one_pass_scores_every_labeling(spark):
+    rng = np.random.default_rng(5)
+    x, labels = rng.normal(size=(90, 3)), np.c_[rng.integers(0, 2, 90), rng.integers(0, 5, 90), np.zeros(90, int)]
+    df = spark.createDataFrame([(str(i), labels[i].tolist(), x[i].tolist()) for i in range(90)],
+                               "person string, labels array<int>, x array<double>")
+    scored = S.silhouette_scores_many(df, df, 3, block_rows=16)
+    assert "CartesianProduct" in scored._jdf.queryExecution().executedPlan().toString()
+    got = {(r.which, int(r.person)): r.s for r in scored.collect()}
+    for j in range(2):
+        assert [got[j, i] for i in range(90)] == pytest.approx(list(brute_silhouette(x, labels[:, j])), rel=1e-9)
+    assert len(got) == 270 and all(got[2, i] == 0 for i in range(90))
