@@ -155,7 +155,7 @@ def test_sketches_estimate_probability_jaccard():
                 for d in x.keys() & y.keys())
     assert abs((found[0] == found[1]).mean() - exact) < 0.04
     order = lambda k, w: (k, np.array(w))
-    assert near_duplicates.jaccard(*order(a, wa), *order(b, wb)) == pytest.approx(max(exact, 300 / 500))
+    assert near_duplicates.jaccard(*order(a, wa), *order(b, wb)) == pytest.approx(exact)
 
 
 def test_mix_reaches_targets(spark):
