@@ -245,6 +245,23 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
 
 
+def test_vector_search_shuffles_no_vector_once_packed(spark, monkeypatch):
+    saved, plans = vector_links.T.stored, {}
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return saved(df, name)
+
+    monkeypatch.setattr(vector_links.T, "stored", stored)
+    monkeypatch.setattr(vector_links, "BLOCK", 5)
+    x = np.random.default_rng(5).normal(size=(80, 3))
+    found = vector_links.vector_links(spark.createDataFrame(
+        list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>"))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    assert {r.vec_id: r.n_links for r in found.collect()} == dict(enumerate(((unit @ unit.T >= 0.95).sum(1) - 1).tolist()))
+    assert "CartesianProduct" in plans["found_links"] and "Exchange" not in plans["found_links"]
+
+
 def test_vectors_of_every_length_are_linked(spark):
     rows = [(0, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [2.0, 0.0, 0.0]), (3, [0.0, 0.0, 1.0]),
             (4, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [0.0, 1.0]), (7, [3.0, 0.1]), (8, [5.0]), (9, [0.0])]
