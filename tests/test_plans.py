@@ -3,8 +3,10 @@
 import pytest
 
 from spark_helpers import scale_dir
+from offerlens.operators import cleaning
 from offerlens.plans import attribution as P
 from offerlens.plans import customers as C
+from offerlens.sources import schemas
 
 
 @pytest.fixture
@@ -18,7 +20,7 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_funnel_plan(spark, static_plans):
+def test_funnelplan_of(spark, static_plans):
     plan = plan_of(P.funnel_by_type(spark, scale_dir("sf0.01")))
     assert plan.count("Exchange hashpartitioning") == 3
     assert "BroadcastHashJoin" in plan
@@ -35,3 +37,13 @@ def test_scan_reads_only_needed_payload_fields(spark, static_plans):
 def test_member_features_stay_on_the_jvm(spark, static_plans):
     plan = plan_of(C.customer_features(spark, scale_dir("sf0.01")))
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_events_meet_profiles_without_being_sorted(spark):
+    log = spark.createDataFrame([("a", "transaction", 1, (None, None, 2.0, None)),
+                                 ("b", "offer viewed", 2, ("o", None, None, None))], schemas.TRANSCRIPT)
+    people = spark.createDataFrame([("a", "F", 118, 20170212, 5.0)], schemas.PROFILES)
+    rows = cleaning.enrich_events(log, people, spark.createDataFrame([], schemas.PORTFOLIO))
+    assert "ShuffledHashJoin" in plan_of(rows) and "SortMergeJoin [person" not in plan_of(rows)
+    assert sorted((r.person, r.gender, r.age, r.amount) for r in rows.collect()) == [
+        ("a", "F", None, 2.0), ("b", None, None, None)]
