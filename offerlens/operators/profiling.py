@@ -10,6 +10,7 @@ bounded for any input size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,12 +19,20 @@ from pyspark.sql import types as T
 
 from offerlens.functions import expressions as X
 
+#: Rows whose keys one task compares, about.
+ROWS_PER_TASK = 500_000
+
 
 def duplicate_keys(df: DataFrame, key: Sequence[str], table_name: str) -> DataFrame:
     """Rows, distinct keys, keys occurring more than once and surplus rows of one table.
 
-    Keys compare exactly and nulls equal nulls (grouping semantics).
+    Keys compare exactly and nulls equal nulls (grouping semantics). Most keys
+    occur once, so rows are dealt out by key before they are counted, over more
+    tasks the more rows there are: what a task must remember stays bounded.
     """
+    tasks = math.ceil(df.count() / ROWS_PER_TASK)
+    if tasks > 1:
+        df = df.select(*key).repartition(tasks, *key)
     per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(
         X.sum_long("n").alias("rows"),

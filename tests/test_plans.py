@@ -3,7 +3,7 @@
 import pytest
 
 from spark_helpers import scale_dir
-from offerlens.operators import cleaning
+from offerlens.operators import cleaning, profiling
 from offerlens.plans import attribution as P
 from offerlens.plans import customers as C
 from offerlens.sources import schemas
@@ -47,3 +47,11 @@ def test_events_meet_profiles_without_being_sorted(spark):
     assert "ShuffledHashJoin" in plan_of(rows) and "SortMergeJoin [person" not in plan_of(rows)
     assert sorted((r.person, r.gender, r.age, r.amount) for r in rows.collect()) == [
         ("a", "F", None, 2.0), ("b", None, None, None)]
+
+
+def test_keys_are_dealt_over_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "ROWS_PER_TASK", 10)
+    keys = spark.createDataFrame([(i % 90, None) for i in range(100)], "a int, b string")
+    found = profiling.duplicate_keys(keys, ["a", "b"], "t")
+    assert "hashpartitioning(a" in plan_of(found) and ", 10), REPARTITION_BY_NUM" in plan_of(found)
+    assert found.first() == ("t", 100, 90, 10, 10)
