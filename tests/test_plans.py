@@ -3,7 +3,7 @@
 import pytest
 
 from spark_helpers import scale_dir
-from offerlens.operators import cleaning, profiling
+from offerlens.operators import attribution, cleaning, customers, profiling
 from offerlens.plans import attribution as P
 from offerlens.plans import customers as C
 from offerlens.sources import schemas
@@ -55,3 +55,19 @@ def test_keys_are_dealt_over_more_tasks_the_more_rows_there_are(spark, monkeypat
     found = profiling.duplicate_keys(keys, ["a", "b"], "t")
     assert "hashpartitioning(a" in plan_of(found) and ", 10), REPARTITION_BY_NUM" in plan_of(found)
     assert found.first() == ("t", 100, 90, 10, 10)
+
+
+def test_instances_are_paired_without_sorted_aggregates(spark):
+    log = spark.createDataFrame(
+        [("a", "offer received", 0, "o"), ("a", "offer received", 5, "o"), ("a", "offer viewed", 5, "o")],
+        "person string, event string, time int, offer_id string")
+    runs = attribution.instance_runs(attribution.stage_runs(log))
+    assert "SortAggregate" not in plan_of(runs)
+    assert sorted(tuple(r) for r in runs.collect()) == [("a", "o", 0, 1, 0.5, 5.0, None), ("a", "o", 1, 1, 5.0, None, None)]
+
+
+def test_spend_is_added_up_before_it_meets_offer_measures(spark):
+    log = spark.createDataFrame([("a", "transaction", 0.1, None)] * 3 + [("a", "offer completed", None, 2.0)],
+                                "person string, event string, amount double, rewarded double")
+    facts = customers.event_facts(log).collect()
+    assert [(r.person, float(r.amount), r.is_txn, float(r.paid)) for r in facts] == [("a", 0.3, 3, 2.0)]
