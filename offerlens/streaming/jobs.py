@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from offerlens.sources.tables import TABLE_SCHEMAS, read_portfolio, read_profile
 
 SPEND_SCHEMA = "person string, total_amount double, transactions_num bigint"
 HOURS_SCHEMA = "person string, offer_id string, event string, time int, n bigint"
-TOTALS_SCHEMA = f"person string, amount {X.MONEY}, transactions_num bigint"
+TOTALS_SCHEMA = f"person string, amount {X.MONEY}, transactions_num bigint, batch_id bigint"
 FUNNEL_SCHEMA = "offer_type string, received bigint, viewed bigint, attributed bigint"
 
 #: Micro-batches that a table's files are dealt over when all of them are waiting, about.
@@ -159,17 +160,19 @@ def stream_funnel_by_type(spark: SparkSession, folder: str, out_dir: str | None
     return versioned.read_latest(spark, result, _schema(spark, FUNNEL_SCHEMA))
 
 
-def _carried(new: DataFrame, path: str, batch_id: int, schema: str, sums: dict[str, str]) -> DataFrame:
-    """Add a micro-batch's sums to those of the batches before it, and store the result as this batch's.
+def _carried(new: DataFrame, path: str, batch_id: int, schema: str, merge: dict[str, Callable]) -> DataFrame:
+    """Merge a micro-batch's rows with the result of the batches before it, and store that as this batch's.
 
-    A batch that is run again starts from the same earlier result, so nothing counts twice.
+    ``merge`` names the aggregate of each column that is not a key. A batch that
+    is run again starts from the same earlier result, so nothing counts twice.
     """
     spark = new.sparkSession
     if batch_id:
         new = new.unionByName(spark.read.schema(schema).parquet(_batch_folder(path, batch_id - 1)))
-    keys = [c for c in new.columns if c not in sums]
-    added = new.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
-    added.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+    types = {f.name: f.dataType for f in new.schema}
+    merged = new.groupBy(*[c for c in new.columns if c not in merge]).agg(
+        *[f(c).cast(types[c]).alias(c) for c, f in merge.items()])
+    merged.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
     return spark.read.schema(schema).parquet(_batch_folder(path, batch_id))
 
 
@@ -188,23 +191,22 @@ def stream_customer_features(spark: SparkSession, folder: str, out_dir: str | No
             profiles, A.attributed_runs_from_events(nothing, portfolio), nothing), table)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         is_txn = F.col("event") == F.lit(X.TRANSACTION)
         spent = batch.groupBy("person").agg(
             F.coalesce(F.sum(F.when(is_txn, F.col("amount")).cast(X.MONEY)), F.lit(0)).cast(X.MONEY).alias("amount"),
-            X.count_where(is_txn).alias("transactions_num"))
-        hours = _carried(A.hour_counts(A.offer_events(batch)), f"{base}/hours", batch_id, HOURS_SCHEMA,
-                         {"n": "bigint"})
+            X.count_where(is_txn).alias("transactions_num"), F.lit(batch_id).cast("long").alias("batch_id"))
+        hours = _carried(A.offer_events(batch).withColumn("n", F.lit(1).cast("long")), f"{base}/hours", batch_id,
+                         HOURS_SCHEMA, {"n": F.sum})
         totals = _carried(spent, f"{base}/totals", batch_id, TOTALS_SCHEMA,
-                          {"amount": X.MONEY, "transactions_num": "bigint"})
-        touched = batch.select("person").distinct()
+                          {"amount": F.sum, "transactions_num": F.sum, "batch_id": F.max})
+        # Everybody whom the batch names has its number now.
+        named = totals.where(F.col("batch_id") == batch_id)
+        touched = named.select("person")
         runs = A.attribute(A.instance_runs(A.counted_runs(hours.join(touched, "person", "left_semi"))), portfolio)
-        spend = totals.join(touched, "person", "left_semi").select(
-            "person", F.col("amount").cast("double").alias("total_amount"), "transactions_num")
+        spend = named.select("person", F.col("amount").cast("double").alias("total_amount"), "transactions_num")
         members = profiles.join(touched.withColumnRenamed("person", "id"), "id", "left_semi")
         versioned.upsert(spark, table, schemas.CUSTOMER_FEATURES, U.features_from_totals(members, runs, spend),
                          touched, ["person"])
-        batch.unpersist()
 
     _run(flatten_events(read_stream(spark, folder, "transcript")).writeStream.foreachBatch(step),
          f"{base}/_checkpoint")

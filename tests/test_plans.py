@@ -71,3 +71,8 @@ def test_spend_is_added_up_before_it_meets_offer_measures(spark):
                                 "person string, event string, amount double, rewarded double")
     facts = customers.event_facts(log).collect()
     assert [(r.person, float(r.amount), r.is_txn, float(r.paid)) for r in facts] == [("a", 0.3, 3, 2.0)]
+
+
+def test_offer_measures_are_added_up_where_pairing_left_them(spark, static_plans):
+    plan = plan_of(C.customer_funnel(spark, scale_dir("sf0.01")))
+    assert plan.count("Exchange hashpartitioning") == 2
