@@ -19,7 +19,7 @@ NO_OFFER, ALL = "none", "all"
 
 
 def _sweep(runs: DataFrame, transcript: DataFrame, types: list[str]) -> DataFrame:
-    """Per person and hour: transactions, revenue, instances by type, and open offers by type."""
+    """Per person and hour: transactions and revenue with the offers open then, by type; instances by type beside them."""
     seen = F.col("viewed_on_time") == 1
     start = F.struct(F.when(seen, F.col("offer_viewed_time")).otherwise(0.0).alias("hour"),
                      F.when(seen, F.col("instances")).otherwise(0).alias("opened"), "instances")
@@ -30,13 +30,17 @@ def _sweep(runs: DataFrame, transcript: DataFrame, types: list[str]) -> DataFram
     spent = (flatten_events(transcript).where(F.col("event") == F.lit(X.TRANSACTION))
              .select("person", X.stage_hour("time").alias("hour"), F.lit(1).alias("transactions"),
                      F.col("amount").cast(X.MONEY).alias("revenue")))
-    changes = marks.unionByName(spent, allowMissingColumns=True).groupBy("person", "hour").agg(
-        X.sum_long("transactions").alias("transactions"), F.sum("revenue").alias("revenue"),
-        *[X.sum_long(F.when(F.col("offer_type") == t, F.col(c))).alias(f"{c}_{i}")
-          for i, t in enumerate(types) for c in ("opened", "instances")])
-    so_far = Window.partitionBy("person").orderBy("hour").rowsBetween(
+    hourly = spent.groupBy("person", "hour").agg(
+        F.sum("transactions").alias("transactions"), F.sum("revenue").alias("revenue"))
+    # A person's rows are sorted by hour, not hashed; rows of the same hour see each other's marks.
+    so_far = Window.partitionBy("person").orderBy("hour").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return changes.withColumns({f"open_{i}": F.sum(f"opened_{i}").over(so_far) for i in range(len(types))})
+    changes = marks.unionByName(hourly, allowMissingColumns=True).repartition("person")
+    return changes.select(
+        "person", "transactions", "revenue",
+        *[F.when(F.col("offer_type") == t, F.col("instances")).alias(f"instances_{i}") for i, t in enumerate(types)],
+        *[F.coalesce(F.sum(F.when(F.col("offer_type") == t, F.col("opened"))).over(so_far), F.lit(0)).alias(f"open_{i}")
+          for i, t in enumerate(types)])
 
 
 def spend_under_offers(runs: DataFrame, transcript: DataFrame, portfolio: DataFrame) -> DataFrame:

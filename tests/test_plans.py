@@ -76,3 +76,9 @@ def test_spend_is_added_up_before_it_meets_offer_measures(spark):
 def test_offer_measures_are_added_up_where_pairing_left_them(spark, static_plans):
     plan = plan_of(C.customer_funnel(spark, scale_dir("sf0.01")))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_sweep_sorts_hours_and_hashes_none_of_them(spark, static_plans):
+    plan = plan_of(P.spend_under_offers(spark, scale_dir("sf0.01")))
+    after = plan.split("Union")[0]
+    assert "Window" in after and not [x for x in after.splitlines() if "HashAggregate" in x and "hour" in x]
