@@ -76,6 +76,14 @@ def test_scalers_keep_conventions(six):
     assert mm.inverse([0.0, 1.0, 0.0]) == [1.0, 9.0, 7.0]
 
 
+def test_points_are_described_in_one_pass(spark):
+    x = np.random.default_rng(3).normal(1000.0, 2.0, (500, 3))
+    x[:, 1] = 0.1
+    n, mean, co = M.moments(spark.createDataFrame([(r.tolist(),) for r in x], "x array<double>").repartition(7))
+    assert n == 500 and mean == pytest.approx(x.mean(0)) and co / n == pytest.approx(np.cov(x.T, bias=True), abs=1e-9)
+    assert not co[1].any()
+
+
 def test_components_match_numpy(six):
     pts = six.select("person", "x")
     comps = S.fit_components(pts, 3)
