@@ -47,10 +47,11 @@ def rescore_members(spark: SparkSession, folder: str, out_dir: str | None = None
     Nothing is fitted to the newer data. ``segments_fitted`` is null for a member whom the fit never saw.
     """
     base = out_dir or new_run_dir(spark, "rescored")
-    fitted = P.segment_customers(spark, folder, base).select(
+    features = materialize(customer_features(spark, folder))
+    fitted = P.segment_customers(spark, folder, base, features=features).select(
         "person", F.col("segments").alias("segments_fitted"))
     model = P.SegmentationModel.load(spark, f"{base}/model")
-    scored = model.transform(features_with_late_events(spark, folder, base))
+    scored = model.transform(features_with_late_events(spark, folder, base, features))
     return scored.join(fitted, "person", "left").select("person", "segments_fitted", "segments", "distance")
 
 
@@ -58,11 +59,15 @@ def segment_drift(spark: SparkSession, folder: str, out_dir: str | None = None,
                   ) -> DataFrame:
     """Per segment of the log's members: how many a refit with the late events puts elsewhere."""
     base = out_dir or new_run_dir(spark, "drift")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def ordered(features: DataFrame) -> DataFrame:
+        """In the same order and partitions, equal features give equal fits."""
+        return materialize(features.repartition(parts, "person").sortWithinPartitions("person"))
+
+    first = ordered(customer_features(spark, folder))
     fits = []
-    for features in customer_features(spark, folder), features_with_late_events(spark, folder, base):
-        # In the same order and partitions, equal features give equal fits.
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = materialize(features.repartition(parts, "person").sortWithinPartitions("person"))
-        model, points = P.fit_segmentation(P.prepare(spark, folder, features=ordered), k)
+    for features in first, ordered(features_with_late_events(spark, folder, base, first)):
+        model, points = P.fit_segmentation(P.prepare(spark, folder, features=features), k)
         fits.append(model.centroids.transform(points))
     return segment_moves(*fits, k)

@@ -49,11 +49,23 @@ def _late_flat(spark: SparkSession, folder: str, base: str) -> DataFrame:
     return L.as_flat_events(ingest_lines(spark, read_late_lines(spark, folder), base))
 
 
-def features_with_late_events(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Member features over the log plus its valid late events, which are ingested beneath ``out_dir``."""
+def features_with_late_events(spark: SparkSession, folder: str, out_dir: str, features: DataFrame) -> DataFrame:
+    """Member features over the log plus its valid late events, which are ingested beneath ``out_dir``.
+
+    ``features`` are those of the log alone. Only members whom late events name are computed anew.
+    """
     c = read_campaign(spark, folder)
-    log = flatten_events(c.transcript).unionByName(_late_flat(spark, folder, out_dir))
-    return U.build_customer_features(c.profiles, A.attributed_runs_from_events(log, c.portfolio), log)
+    late = _late_flat(spark, folder, out_dir)
+    touched = late.select("person").distinct()
+    kept = features.join(touched, "person", "left_anti")
+    return kept.unionByName(_features_of(touched, flatten_events(c.transcript).unionByName(late), c.profiles, c.portfolio))
+
+
+def _features_of(people: DataFrame, log: DataFrame, profiles: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Feature rows of the members among ``people``."""
+    runs = A.attributed_runs_from_events(log, portfolio, people)
+    members = profiles.join(people.withColumnRenamed("person", "id"), "id", "left_semi")
+    return U.build_customer_features(members, runs, log)
 
 
 def refresh_instances(spark: SparkSession, table: str, log: DataFrame, late: DataFrame,
@@ -87,10 +99,7 @@ def refresh_features(spark: SparkSession, table: str, log: DataFrame, late: Data
                      profiles: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Upsert the feature rows of members named by ``late`` events."""
     touched = late.select("person").distinct()
-    combined = log.unionByName(late)
-    runs = A.attributed_runs_from_events(combined, portfolio, touched)
-    members = profiles.join(touched.withColumnRenamed("person", "id"), "id", "left_semi")
-    changed = U.build_customer_features(members, runs, combined)
+    changed = _features_of(touched, log.unionByName(late), profiles, portfolio)
     versioned.upsert(spark, table, schemas.CUSTOMER_FEATURES, changed, touched, ["person"])
     return versioned.read_latest(spark, table, schemas.CUSTOMER_FEATURES)
 

@@ -5,12 +5,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.operators import attribution as A
 from offerlens.operators import customers as U
 from offerlens.operators import late_events as L
 from offerlens.operators.cleaning import flatten_events
 from offerlens.plans import late_events as P
+from offerlens.plans.customers import customer_features
 from offerlens.sources import schemas, versioned
 from offerlens.sources.tables import read_campaign, read_late_lines
 from spark_helpers import scale_dir
@@ -113,3 +115,18 @@ def test_refreshed_features_equal_a_full_build(spark):
     whole = U.build_customer_features(campaign.profiles, runs, events).select(refreshed.columns)
     assert refreshed.count() == whole.count()
     assert refreshed.exceptAll(whole).isEmpty()
+
+
+def test_only_members_named_late_are_computed_anew(spark, tmp_path):
+    folder = scale_dir("sf0.001")
+    whole = customer_features(spark, folder)
+    marked = whole.withColumn("income", F.lit(-1.0))
+    got = P.features_with_late_events(spark, folder, str(tmp_path / "run"), marked).collect()
+    late = spark.read.parquet(str(tmp_path / "run" / "late_events"))
+    named = {r.person for r in late.collect()}
+    assert named and {r.person for r in got if r.income != -1.0} <= named
+    c = read_campaign(spark, folder)
+    log = flatten_events(c.transcript).unionByName(L.as_flat_events(late))
+    want = U.build_customer_features(c.profiles, A.attributed_runs_from_events(log, c.portfolio), log)
+    assert sorted(map(tuple, want.drop("income").collect()), key=repr) == \
+        sorted((tuple(v for k, v in r.asDict().items() if k != "income") for r in got), key=repr)
