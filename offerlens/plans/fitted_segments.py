@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.operators import customers as U
 from offerlens.operators import segment_reports as G
 from offerlens.operators.attribution import attributed_runs
+from offerlens.operators.cleaning import flatten_events
 from offerlens.operators.segment_changes import segment_moves
 from offerlens.plans import segments as P
 from offerlens.plans.customers import customer_features
 from offerlens.plans.late_events import features_with_late_events
-from offerlens.session import materialize, new_run_dir
-from offerlens.sources.tables import read_portfolio, read_transcript
+from offerlens.session import materialize, new_run_dir, stored
+from offerlens.sources.tables import read_campaign
 
 
 def fitted_segment_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -33,8 +35,11 @@ def campaign_target_list(spark: SparkSession, folder: str, out_dir: str | None =
     The list is written to ``targets`` beneath ``out_dir``.
     """
     base = out_dir or new_run_dir(spark, "targets")
-    labeled = G.label_segments(P.segment_customers(spark, folder, base))
-    runs = attributed_runs(read_transcript(spark, folder), read_portfolio(spark, folder))
+    c = read_campaign(spark, folder)
+    # Features and offers are both counted from the instances, so events are paired once.
+    runs = stored(attributed_runs(c.transcript, c.portfolio).drop("channels"), "instance_runs")
+    features = materialize(U.build_customer_features(c.profiles, runs, flatten_events(c.transcript)))
+    labeled = G.label_segments(P.segment_customers(spark, folder, base, features=features))
     targets = labeled.join(F.broadcast(G.best_offers(runs, labeled)), "segments", "left").select(
         "person", "segments", "segments_labeled", "offer_id", "offer_type", "conversion_rate")
     targets.write.mode("errorifexists").parquet(f"{base}/targets")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offerlens.operators import attribution
 from offerlens.operators import segment_reports as G
 from offerlens.operators.segment_changes import best_numbering, segment_moves
 from offerlens.plans import fitted_segments as P
@@ -79,6 +80,13 @@ def test_target_list_sends_one_offer_to_a_segment(spark, folder, tmp_path):
         assert r.offer_id is None if kind == "disinterested" else kind in ("mixed", f"{r.offer_type}-type")
 
 
+def test_target_list_pairs_events_once(spark, folder, tmp_path, monkeypatch):
+    pair, calls = attribution.instance_runs, []
+    monkeypatch.setattr(attribution, "instance_runs", lambda runs: calls.append(runs) or pair(runs))
+    P.campaign_target_list(spark, folder, str(tmp_path / "run"))
+    assert len(calls) == 1
+
+
 def test_members_without_late_events_keep_their_segment(spark, folder, tmp_path):
     rows = P.rescore_members(spark, folder, str(tmp_path / "run")).collect()
     late = {r.person for r in spark.read.parquet(str(tmp_path / "run" / "late_events")).collect()}
