@@ -170,3 +170,22 @@ def test_one_pass_scores_every_labeling(spark):
     for j in range(2):
         assert [got[j, i] for i in range(90)] == pytest.approx(list(brute_silhouette(x, labels[:, j])), rel=1e-9)
     assert len(got) == 270 and all(got[2, i] == 0 for i in range(90))
+
+
+def test_silhouettes_store_few_sums_for_a_point(spark, monkeypatch):
+    written, sums_of = spark.sparkContext.accumulator(0), S._distance_sums
+
+    def counted(*args):
+        def run(batches):
+            for found in sums_of(*args)(batches):
+                written.add(sum(map(len, found["sums"])))
+                yield found
+        return run
+
+    monkeypatch.setattr(S, "_distance_sums", counted)
+    n, k = 2000, 10
+    df = spark.createDataFrame([(str(i), i % k, [float(i % k), i / n]) for i in range(n)],
+                               "person string, segments int, x array<double>")
+    assert S.silhouette_scores(df, df, block_rows=16).count() == n
+    # Each of the partitions that a point is paired with holds two or three of the ten segments.
+    assert 8 * n * k <= written.value <= 8 * n * (k + 2 * S.PAIRED_PARTS)
